@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def write_periods(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -40,3 +42,34 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     """Read a written table (cutting the lineage of the job that wrote it)."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_by_key(fresh: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
+    """Upsert ``fresh`` into the table at ``path`` by ``key`` and return the table.
+
+    The table is partitioned into hash buckets of the key. Only buckets
+    holding a fresh key are rewritten: their surviving old rows (keys not in
+    ``fresh``) plus the fresh rows, which replace old rows as a whole. The
+    merged buckets are checkpointed before the overwrite, so the write never
+    reads the files it replaces. Upserting the same rows again changes nothing.
+    """
+    spark = fresh.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    new = fresh.withColumn("_bucket", bucket)
+    old = _read_if_exists(spark, path)
+    if old is not None:
+        touched = new.select("_bucket").distinct()
+        kept = old.join(touched, "_bucket", "left_semi").join(new.select(key), key, "left_anti")
+        merged = kept.unionByName(new.select(*kept.columns))
+    else:
+        merged = new
+    merged = merged.checkpoint()
+    write_periods(merged, path, ["_bucket"])
+    return spark.read.parquet(path).drop("_bucket")

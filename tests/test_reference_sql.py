@@ -2,30 +2,38 @@
 
 from __future__ import annotations
 
+import importlib
+import pkgutil
+
 import pytest
 
-from cpgspark.plans import reference_sql, sales
+import cpgspark.plans
+from cpgspark.plans import reference_sql, reference_sql_names
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
-JOBS = {
-    "sales_monthly_summary": sales.run_sales_monthly_summary,
-    "sales_subtotals": sales.run_sales_subtotals,
-    "sales_growth": sales.run_sales_growth,
-    "sales_running_totals": sales.run_sales_running_totals,
-    "top_products_by_region": sales.run_top_products_by_region,
-    "product_abc_class": sales.run_product_abc_class,
-    "brand_channel_pivot": sales.run_brand_channel_pivot,
-    "sales_time_heatmap": sales.run_sales_time_heatmap,
-    "store_sales_ranking": sales.run_store_sales_ranking,
-    "discount_depth": sales.run_discount_depth,
-    "late_row_restatement": sales.run_late_row_restatement,
-}
-
-
-@pytest.mark.parametrize("name", sorted(JOBS))
+
+def _runners():
+    found = {}
+    for mod in pkgutil.iter_modules(cpgspark.plans.__path__):
+        m = importlib.import_module(f"cpgspark.plans.{mod.name}")
+        for attr in dir(m):
+            if attr.startswith("run_"):
+                found[attr[4:]] = getattr(m, attr)
+    return found
+
+
+RUNNERS = _runners()
+NAMES = [n for n in reference_sql_names() if n in RUNNERS]
+
+
+def test_every_statement_has_a_job():
+    assert set(reference_sql_names()) <= set(RUNNERS)
+
+
+@pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_job_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
     base = sf_dir if which == "sf" else odd_dir
     con = duck_for(base)
-    assert_same(JOBS[name](spark, base), con, reference_sql(name))
+    assert_same(RUNNERS[name](spark, base), con, reference_sql(name))
