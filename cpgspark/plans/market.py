@@ -154,15 +154,17 @@ def member_penetration(order_lines: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def approx_brand_buyers(order_lines: DataFrame, products: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct member buyers per brand and month (HyperLogLog++).
+def approx_brand_buyers(order_lines: DataFrame, products: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct member buyers per brand and month (HLL sketches).
 
-    Sketches merge across tasks, so the count never needs the distinct ids of
-    a group in one place; ``rsd`` is the relative standard deviation.
+    Sketches merge across tasks, so the count never needs the distinct ids
+    of a group in one place. Small groups stay in the sketch's exact list
+    mode; large ones use 2^lg_k registers (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.4% at the default).
     """
     lines = with_product(member_paid_lines(order_lines), products, "brand")
     return lines.groupBy("brand", month_start(F.col("order_ts")).alias("month")).agg(
-        F.approx_count_distinct("member_id", rsd).cast("bigint").alias("buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_k)).cast("bigint").alias("buyers")
     )
 
 
