@@ -14,7 +14,7 @@ REPORT_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "yyyy年MM月dd日", "dd.MM.y
 def parse_date(c: Column, formats: Sequence[str] = REPORT_DATE_FORMATS) -> Column:
     """First format that parses the trimmed text, else null."""
     text = F.trim(c)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def parse_whole_number(c: Column) -> Column:
