@@ -43,7 +43,8 @@ def latest_non_null_fields(
     bucket = [*keys, *later_cols]
     first = []
     for c in fill_cols:
-        first.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(earlier_col))).alias(c))
+        # among equally late versions the value itself breaks remaining ties
+        first.append(F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(F.col(earlier_col), F.col(c)))).alias(c))
     for c in last_cols:
         if c in bucket:
             continue

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from cpgspark.sources.optional import read_if_exists
 
 
 def write_periods(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -44,11 +45,6 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
 
 
 def upsert_by_key(fresh: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
@@ -63,7 +59,7 @@ def upsert_by_key(fresh: DataFrame, path: str, key: str, buckets: int = 16) -> D
     spark = fresh.sparkSession
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     new = fresh.withColumn("_bucket", bucket)
-    old = _read_if_exists(spark, path)
+    old = read_if_exists(spark, path)
     if old is not None:
         touched = new.select("_bucket").distinct()
         kept = old.join(touched, "_bucket", "left_semi").join(new.select(key), key, "left_anti")
