@@ -23,10 +23,10 @@ TIE_BREAK = ("product_id", "store_id", "member_id", "order_ts", "sku", "unit_pri
              "discount_amt", "line_amount", "currency", "pay_method", "source_file")
 
 
-def version_order() -> tuple:
+def version_order(columns=TIE_BREAK) -> tuple:
     """Latest first: later loaded_at, then larger qty, then smaller status."""
     return (F.col("loaded_at").desc(), F.col("qty").desc(), F.col("status").asc(),
-            *[F.col(c).asc_nulls_last() for c in TIE_BREAK])
+            *[F.col(c).asc_nulls_last() for c in TIE_BREAK if c in columns])
 
 
 def latest_lines(order_lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def latest_lines(order_lines: DataFrame) -> DataFrame:
 
     Exact repeats tie on every column, so they collapse into one row here.
     """
-    return latest_per_key(order_lines, LINE_KEY, version_order())
+    return latest_per_key(order_lines, LINE_KEY, version_order(order_lines.columns))
 
 
 def clean_lines(order_lines: DataFrame) -> DataFrame:
