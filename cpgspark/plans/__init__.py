@@ -3,21 +3,3 @@
 Each module holds plain DataFrame functions plus ``run_*`` entry points of
 ``(spark, base)`` that read the tables under ``base`` and run one job.
 """
-
-from pathlib import Path
-
-_HERE = Path(__file__).resolve().parent
-
-
-def reference_sql(name: str) -> str:
-    """The DuckDB statement that states what query ``name`` returns.
-
-    Each ``<name>.sql`` beside the job code is written against the tables
-    registered as views under their own names, and is used to test the
-    Spark job on the same input.
-    """
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -8,18 +8,20 @@ import pkgutil
 import pytest
 
 import cpgspark.plans
-from cpgspark.plans import reference_sql, reference_sql_names
+import cpgspark.streaming
+from cpgspark.reference import reference_sql, reference_sql_names
 from tests.compare import assert_same
 from tests.conftest import duck_for
 
 
 def _runners():
     found = {}
-    for mod in pkgutil.iter_modules(cpgspark.plans.__path__):
-        m = importlib.import_module(f"cpgspark.plans.{mod.name}")
-        for attr in dir(m):
-            if attr.startswith("run_"):
-                found[attr[4:]] = getattr(m, attr)
+    for pkg in (cpgspark.plans, cpgspark.streaming):
+        for mod in pkgutil.iter_modules(pkg.__path__):
+            m = importlib.import_module(f"{pkg.__name__}.{mod.name}")
+            for attr in dir(m):
+                if attr.startswith("run_"):
+                    found[attr[4:]] = getattr(m, attr)
     return found
 
 
