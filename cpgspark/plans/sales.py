@@ -206,6 +206,35 @@ def late_row_restatement(order_lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n_rows"), _money_sum().alias("net"))
 
 
+def new_product_launch_tracking(
+    order_lines: DataFrame, products: DataFrame, first: date = date(2023, 1, 1), last: date = date(2024, 12, 31),
+    window_days: int = 84,
+) -> DataFrame:
+    """Launch tracking of products launched from ``first`` to ``last``:
+    first paid sale on or after launch, days to it, and net sales and
+    distinct selling stores in the first ``window_days`` days from launch.
+
+    The launched products are few next to the lines, so the optimizer can
+    broadcast them when their measured size allows; lines of older products
+    are dropped by the join before the per-product aggregation.
+    """
+    launched = products.where(F.col("launch_date").between(F.lit(first), F.lit(last))).select("product_id", "launch_date")
+    day = F.col("order_ts").cast("date")
+    lines = paid_lines(order_lines).select("product_id", "store_id", "line_amount", day.alias("day"))
+    sold = lines.join(launched, "product_id").where(F.col("day") >= F.col("launch_date"))
+    in_window = F.col("day") <= F.date_add(F.col("launch_date"), window_days - 1)
+    agg = sold.groupBy("product_id").agg(
+        F.min("day").alias("first_sale"),
+        F.sum(F.when(in_window, F.col("line_amount"))).cast(MONEY).alias("net_12w"),
+        F.count_distinct(F.when(in_window, F.col("store_id"))).alias("stores"),
+    )
+    return launched.join(agg, "product_id", "left").select(
+        "product_id", "launch_date", "first_sale",
+        F.datediff("first_sale", "launch_date").cast("int").alias("days_to_first_sale"),
+        "net_12w", F.coalesce(F.col("stores"), F.lit(0)).cast("bigint").alias("stores"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_sales_monthly_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -260,3 +289,8 @@ def run_discount_depth(spark: SparkSession, base: str) -> DataFrame:
 
 def run_late_row_restatement(spark: SparkSession, base: str) -> DataFrame:
     return late_row_restatement(Tables(spark, base).order_lines)
+
+
+def run_new_product_launch_tracking(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return new_product_launch_tracking(t.order_lines, t.product_master)
