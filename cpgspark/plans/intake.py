@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cpgspark.functions.text import norm_code, norm_text
 from cpgspark.operators.fuzzy import similar_pairs
 from cpgspark.operators.lookup import lookup_status, status_of
-from cpgspark.session import fresh_dir, job_dir
+from cpgspark.session import fresh_dir, job_dir, shared_dir
 from cpgspark.sources.schemas import schema_of
 from cpgspark.sources.sinks import read_back, write_periods, write_table
 from cpgspark.sources.tables import Tables, table_path
@@ -76,10 +76,14 @@ def _tiers(intake: DataFrame, master: DataFrame) -> DataFrame:
     return df
 
 
-def cascade_match(intake: DataFrame, master: DataFrame, unmatched: str = "unmatched") -> DataFrame:
+def cascade_match(intake: DataFrame, master: DataFrame, unmatched: str = "unmatched", keep_input: bool = False) -> DataFrame:
     """First tier with exactly one master product wins (tier 1 SKU, 2 barcode,
-    3 name and brand); else ``ambiguous`` if a tier found several, else ``unmatched``."""
+    3 name and brand); else ``ambiguous`` if a tier found several, else ``unmatched``.
+
+    With ``keep_input`` the record's own columns come along, which saves
+    joining the result back to the records."""
     df = _tiers(intake, master)
+    own = [c for c in intake.columns if c != "record_id"] if keep_input else []
     tier = F.when(F.col("_t1n") == 1, 1).when(F.col("_t2n") == 1, 2).when(F.col("_t3n") == 1, 3)
     pid = F.when(F.col("_t1n") == 1, F.col("_t1product_id")).when(F.col("_t2n") == 1, F.col("_t2product_id")).when(
         F.col("_t3n") == 1, F.col("_t3product_id")
@@ -87,7 +91,7 @@ def cascade_match(intake: DataFrame, master: DataFrame, unmatched: str = "unmatc
     several = (F.col("_t1n") > 1) | (F.col("_t2n") > 1) | (F.col("_t3n") > 1)
     status = F.when(tier.isNotNull(), "matched").when(several, "ambiguous").otherwise(unmatched)
     return df.select(
-        "record_id", status.alias("match_status"), tier.cast("int").alias("match_tier"), pid.alias("product_id")
+        "record_id", status.alias("match_status"), tier.cast("int").alias("match_tier"), pid.alias("product_id"), *own
     )
 
 
@@ -152,8 +156,11 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     one row per record, read back from the written tables.
     """
     intake = spark.read.schema(schema_of("intake_records")).parquet(intake_path)
-    result = cascade_match(intake, master, unmatched="new")
-    full = intake.join(result, "record_id")
+    shared_dir(spark)
+    # matched once; the reliable checkpoint (in the shared folder) feeds the
+    # three writes, so they neither repeat the matching nor depend on
+    # executors that may be gone
+    full = cascade_match(intake, master, unmatched="new", keep_input=True).checkpoint()
     for status, name in (("matched", "matched"), ("new", "new_products"), ("ambiguous", "review")):
         write_periods(full.where(F.col("match_status") == status), f"{target}/{name}", ["batch_id"])
     cols = ["record_id", "match_status", "match_tier", "product_id"]

@@ -42,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="cpgspark-")
         spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        # reliable DataFrame checkpoints go to the same shared folder
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
