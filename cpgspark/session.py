@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cpgspark") -> SparkSession:
@@ -61,3 +61,14 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, never used folder under the shared dir (one per call)."""
     return f"{shared_dir(spark)}/cpgspark/{job}/run-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized as a reliable checkpoint in the shared folder.
+
+    Used where several passes (model fitting, scoring, several writes) would
+    otherwise each recompute the same lineage from the raw tables; the files
+    outlive lost executors, unlike cached blocks.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
