@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cpgspark.session import checkpointed
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (column ``node``) with the smallest node of its component.
@@ -21,8 +23,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     only ever decrease, so this always ends.
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    und = checkpointed(und.where(F.col("src") != F.col("dst")).distinct())
+    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:  # ends when a round changes no label
         # smallest label among the node's neighbours
         via = und.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst")
@@ -31,10 +33,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
         )
         # pointer jumping: take the label of the current label
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
+        jump = checkpointed(step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
             F.col("a.node").alias("node"),
             F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        ).checkpoint()
+        ))
         changed = jump.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = jump
         if changed == 0:

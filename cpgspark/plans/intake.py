@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cpgspark.functions.text import norm_code, norm_text
 from cpgspark.operators.fuzzy import similar_pairs
 from cpgspark.operators.lookup import lookup_status, status_of
-from cpgspark.session import fresh_dir, job_dir, shared_dir
+from cpgspark.session import checkpointed, fresh_dir, job_dir
 from cpgspark.sources.schemas import schema_of
 from cpgspark.sources.sinks import read_back, write_periods, write_table
 from cpgspark.sources.tables import Tables, table_path
@@ -156,11 +156,10 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     one row per record, read back from the written tables.
     """
     intake = spark.read.schema(schema_of("intake_records")).parquet(intake_path)
-    shared_dir(spark)
     # matched once; the reliable checkpoint (in the shared folder) feeds the
     # three writes, so they neither repeat the matching nor depend on
     # executors that may be gone
-    full = cascade_match(intake, master, unmatched="new", keep_input=True).checkpoint()
+    full = checkpointed(cascade_match(intake, master, unmatched="new", keep_input=True))
     for status, name in (("matched", "matched"), ("new", "new_products"), ("ambiguous", "review")):
         write_periods(full.where(F.col("match_status") == status), f"{target}/{name}", ["batch_id"])
     cols = ["record_id", "match_status", "match_tier", "product_id"]

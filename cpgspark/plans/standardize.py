@@ -16,7 +16,7 @@ from cpgspark.functions.periods import month_start
 from cpgspark.functions.text import norm_text
 from cpgspark.operators.dedup import latest_non_null_fields
 from cpgspark.plans.clean import LINE_KEY, latest_lines
-from cpgspark.session import job_dir
+from cpgspark.session import checkpointed, job_dir
 from cpgspark.sources.schemas import schema_of
 from cpgspark.sources.sinks import write_periods
 from cpgspark.sources.tables import Tables, table_path
@@ -92,7 +92,7 @@ def order_lines_load(
     else:
         rows = new.select(*raw_cols, "order_month")
     latest = latest_lines(rows).withColumn("order_month", month_start(F.col("order_ts")))
-    checked = failed_rules(latest, products, stores).checkpoint()
+    checked = checkpointed(failed_rules(latest, products, stores))
     write_periods(checked, f"{target}/lines", ["order_month"])
     ok = F.size("failed_rules") == 0
     write_periods(checked.where(ok), f"{target}/clean", ["order_month"])

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cpgspark.session import checkpointed
 from cpgspark.sources.optional import read_if_exists
 
 
@@ -66,6 +67,6 @@ def upsert_by_key(fresh: DataFrame, path: str, key: str, buckets: int = 16) -> D
         merged = kept.unionByName(new.select(*kept.columns))
     else:
         merged = new
-    merged = merged.checkpoint()
+    merged = checkpointed(merged)
     write_periods(merged, path, ["_bucket"])
     return spark.read.parquet(path).drop("_bucket")

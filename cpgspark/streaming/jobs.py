@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cpgspark.functions.periods import month_start
 from cpgspark.plans.clean import LINE_KEY, version_order
-from cpgspark.session import job_dir
+from cpgspark.session import checkpointed, job_dir
 from cpgspark.sources.optional import read_if_exists
 from cpgspark.sources.schemas import schema_of
 from cpgspark.sources.sinks import write_periods
@@ -89,7 +89,7 @@ def live_store_sales(
         if stored is not None:
             # days that held an earlier version of a line in this batch change too
             days = days.union(stored.join(on_time.select(*LINE_KEY), list(LINE_KEY), "left_semi").select("order_date"))
-        days = days.distinct().checkpoint()
+        days = checkpointed(days.distinct())
         merge_latest(on_time, accepted_path, list(LINE_KEY), version_order(on_time.columns), "order_date")
         lines = spark.read.parquet(accepted_path).join(days, "order_date", "left_semi")
         live = F.col("status") != "cancelled"
@@ -99,7 +99,7 @@ def live_store_sales(
             F.count(F.when(live, 1)).alias("n_lines"),
             F.sum(F.when(live, F.col("line_amount"))).cast("decimal(38,2)").alias("net"),
         )
-        write_periods(hourly.checkpoint(), hourly_path, ["order_date"])
+        write_periods(checkpointed(hourly), hourly_path, ["order_date"])
 
     _run(stream, apply, checkpoint)
     out = read_if_exists(spark, hourly_path)

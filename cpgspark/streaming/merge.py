@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cpgspark.operators.dedup import latest_per_key
 from cpgspark.sources.optional import read_if_exists
+from cpgspark.session import checkpointed
 from cpgspark.sources.sinks import write_periods
 
 
@@ -30,7 +31,7 @@ def merge_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Sequ
         merged = latest_per_key(old_rows.unionByName(best), keys, order)
     else:
         merged = best
-    write_periods(merged.checkpoint(), target, [part])
+    write_periods(checkpointed(merged), target, [part])
 
 
 def merge_distinct(batch: DataFrame, target: str, part: str) -> None:
@@ -41,4 +42,4 @@ def merge_distinct(batch: DataFrame, target: str, part: str) -> None:
     if old is not None:
         touched = rows.select(part).distinct()
         rows = old.join(touched, part, "left_semi").select(*rows.columns).unionByName(rows).distinct()
-    write_periods(rows.checkpoint(), target, [part])
+    write_periods(checkpointed(rows), target, [part])
