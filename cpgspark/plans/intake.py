@@ -153,7 +153,9 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     ``matched``, ``new`` or ``ambiguous``), and writes each group to its own
     table under ``target`` (matched, new-product queue, review), partitioned
     by batch so a rerun of a batch replaces exactly its own rows. Returns
-    one row per record, read back from the written tables.
+    one row per record of this delivery, from the same checkpointed result
+    the three tables were written from (reading the tables back would also
+    return earlier deliveries, and open every small batch file again).
     """
     intake = spark.read.schema(schema_of("intake_records")).parquet(intake_path)
     # matched once; the reliable checkpoint (in the shared folder) feeds the
@@ -162,10 +164,7 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     full = checkpointed(cascade_match(intake, master, unmatched="new", keep_input=True))
     for status, name in (("matched", "matched"), ("new", "new_products"), ("ambiguous", "review")):
         write_periods(full.where(F.col("match_status") == status), f"{target}/{name}", ["batch_id"])
-    cols = ["record_id", "match_status", "match_tier", "product_id"]
-    schema = full.schema
-    parts = [spark.read.schema(schema).parquet(f"{target}/{n}").select(*cols) for n in ("matched", "new_products", "review")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return full.select("record_id", "match_status", "match_tier", "product_id")
 
 
 def master_upsert(master: DataFrame, intake: DataFrame, target: str) -> DataFrame:
