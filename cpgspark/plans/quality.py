@@ -2,8 +2,8 @@
 
 For every column of every table: rows, nulls and exact distinct non-null
 values, plus the table's count of repeated whole rows. Each table is
-profiled by one aggregation (Spark expands the distinct counts into a
-single shuffle) and one distinct-row count.
+profiled by one aggregation: Spark expands the distinct counts (one per
+column and one over whole rows) into a single shuffle.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from cpgspark.sources.tables import read_table
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``."""
     cols = df.columns
-    stats = df.agg(
+    # A struct of all columns is never null, even when every field is, so
+    # its distinct count is the number of distinct whole rows.
+    one = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(cols)],
         *[F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}") for i, c in enumerate(cols)],
+        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_distinct_rows"),
     )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    # both sides are single rows; the constant key only puts them side by side
-    one = stats.withColumn("_k", F.lit(1)).join(distinct_rows.withColumn("_k", F.lit(1)), "_k")
     per_col = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("nn"), F.col(f"_d{i}").alias("d"))
         for i, c in enumerate(cols)
