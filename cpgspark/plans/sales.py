@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cpgspark.functions.periods import month_start, year_of
 from cpgspark.plans.clean import clean_lines, paid_lines, with_product, with_store
+from cpgspark.session import checkpointed
 from cpgspark.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
@@ -235,6 +237,49 @@ def new_product_launch_tracking(
     )
 
 
+def basket_pair_counts(order_lines: DataFrame, min_orders: int = 20) -> DataFrame:
+    """Products bought together: every unordered pair (product_a < product_b)
+    found in at least ``min_orders`` baskets, with support and lift.
+
+    A basket is the set of distinct product ids of one order, from paid
+    clean lines. ``support`` is the share of baskets holding both products;
+    ``lift`` divides it by the product of the two products' basket shares.
+
+    The pairs are counted by frequent-pattern growth (Spark ML FPGrowth): each
+    basket is compressed into per-partition prefix trees, so a large basket
+    costs work proportional to its size per partition instead of one row per
+    product pair, and a pair below the count is never materialized. The
+    baskets are checkpointed once because the fit reads them several times.
+    """
+    items = paid_lines(order_lines).where(F.col("product_id").isNotNull())
+    baskets = checkpointed(items.groupBy("order_no").agg(F.array_sort(F.collect_set("product_id")).alias("items")))
+    n_baskets = baskets.count()
+    spark = baskets.sparkSession
+    schema = "product_a bigint, product_b bigint, n_orders bigint, support double, lift double"
+    if n_baskets < min_orders:
+        return spark.createDataFrame([], schema)
+    # FPGrowth keeps itemsets with freq >= ceil(minSupport * n); half a basket
+    # below the count makes that ceiling exactly min_orders despite rounding.
+    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n_baskets).fit(baskets.select("items"))
+    small = checkpointed(model.freqItemsets.where(F.size("items") <= 2))
+    singles = small.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("n_with"))
+    pairs = small.where(F.size("items") == 2).select(
+        F.least(F.col("items")[0], F.col("items")[1]).alias("product_a"),
+        F.greatest(F.col("items")[0], F.col("items")[1]).alias("product_b"),
+        F.col("freq").alias("n_orders"),
+    )
+    a = singles.withColumnRenamed("product_id", "product_a").withColumnRenamed("n_with", "n_a")
+    b = singles.withColumnRenamed("product_id", "product_b").withColumnRenamed("n_with", "n_b")
+    n = F.lit(float(n_baskets))
+    support = F.col("n_orders").cast("double") / n
+    share_a = F.col("n_a").cast("double") / n
+    share_b = F.col("n_b").cast("double") / n
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        F.col("product_a").cast("bigint"), F.col("product_b").cast("bigint"),
+        F.col("n_orders").cast("bigint"), support.alias("support"), (support / (share_a * share_b)).alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------- entry points
 
 def run_sales_monthly_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -294,3 +339,7 @@ def run_late_row_restatement(spark: SparkSession, base: str) -> DataFrame:
 def run_new_product_launch_tracking(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return new_product_launch_tracking(t.order_lines, t.product_master)
+
+
+def run_basket_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    return basket_pair_counts(Tables(spark, base).order_lines)
