@@ -2,8 +2,10 @@
 
 For every column of every table: rows, nulls and exact distinct non-null
 values, plus the table's count of repeated whole rows. Each table is
-profiled by one aggregation: Spark expands the distinct counts (one per
-column and one over whole rows) into a single shuffle.
+first grouped by all of its columns, which collapses exact repeats on the
+map side; the column counts are then taken over those distinct rows (a
+column's distinct values are the same there), weighting non-null counts by
+how often each row occurs.
 """
 
 from __future__ import annotations
@@ -20,13 +22,13 @@ from cpgspark.sources.tables import read_table
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``."""
     cols = df.columns
-    # A struct of all columns is never null, even when every field is, so
-    # its distinct count is the number of distinct whole rows.
-    one = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(cols)],
+    whole = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_times"))
+    one = whole.agg(
+        F.coalesce(F.sum("_times"), F.lit(0)).alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
+        *[F.coalesce(F.sum(F.when(F.col(f"`{c}`").isNotNull(), F.col("_times"))), F.lit(0)).alias(f"_nn{i}")
+          for i, c in enumerate(cols)],
         *[F.count_distinct(F.col(f"`{c}`")).alias(f"_d{i}") for i, c in enumerate(cols)],
-        F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("_distinct_rows"),
     )
     per_col = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"_nn{i}").alias("nn"), F.col(f"_d{i}").alias("d"))
