@@ -52,13 +52,26 @@ def chunks(texts: pd.Series) -> Iterator[slice]:
         start = stop
 
 
-def word_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, A-Z lower-cased, and where each text's words end.
+def plain_words(text: str) -> list[bytes]:
+    """Words between ASCII white space with A-Z lower-cased.
 
     ``bytes.split`` separates at exactly the characters of SPACE and
     ``bytes.lower`` changes A-Z alone.
     """
-    words = [t.encode().lower().split() if isinstance(t, str) else [] for t in texts]
+    return text.encode().lower().split()
+
+
+_NO_MARKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def bare_words(text: str) -> list[bytes]:
+    """Lower-cased words without ASCII punctuation, for matching edited texts."""
+    return text.lower().encode().translate(_NO_MARKS).split()
+
+
+def word_hashes(texts: pd.Series, split: Callable[[str], list[bytes]] = plain_words) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts, and where each text's words end."""
+    words = [split(t) if isinstance(t, str) else [] for t in texts]
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
     flat = np.empty(int(ends[-1]) if len(ends) else 0, dtype=object)
     flat[:] = list(chain.from_iterable(words))
