@@ -18,8 +18,10 @@ id come first. Rows of equal ids follow one another in an order set by their tex
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -32,7 +34,9 @@ from cpgspark.llm.common import chunks, stored
 BLOCK = 512  # bits that a directory entry covers
 SEGMENT = 1 << 20  # tokens after which a new segment begins
 END = 1
-KNOWN_WORDS = 400_000  # words whose ids a task remembers
+KNOWN_WORDS = 1_200_000  # words whose ids a worker remembers, about 200 MB
+#: A comma or full stop between a letter or digit and white space is always a token by itself.
+STOP = re.compile(rb"(?<=[0-9A-Za-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
 
 
 class Codes:
@@ -83,8 +87,8 @@ class Codes:
 class WordTokens:
     """Ids of texts by way of their words, each of which is encoded once.
 
-    Right for tokenizers that never join characters across white space and
-    drop it, like those with marks at word ends.
+    Right for tokenizers that lower-case, never join characters across white
+    space and drop it, and keep letters, digits and marks apart.
     """
 
     def __init__(self, tokenizer: str):
@@ -98,12 +102,20 @@ class WordTokens:
         self.places = {b" ": 0}  # stands for the end of a text
         self.ids, self.starts, self.counts = np.array([END], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
+    @staticmethod
+    def split(text: bytes) -> list[bytes]:
+        """Parts that are encoded alone. Case and stops are taken off so that fewer parts differ.
+
+        ``bytes.split`` knows ASCII white space alone; the tokenizer sees to
+        the rest. Names of special tokens would change meaning in lower case.
+        """
+        return STOP.sub(rb" \1", text if b"<|" in text else text.lower()).split()
+
     def __call__(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, an END after each, and the number of ids per text."""
         if len(self.places) > KNOWN_WORDS:
             self.forget()
-        # bytes.split knows ASCII white space alone; the tokenizer sees to the rest
-        texts = [[*(t.encode().split() if isinstance(t, str) else ()), b" "] for t in texts]
+        texts = [[*(self.split(t.encode()) if isinstance(t, str) else ()), b" "] for t in texts]
         words = list(chain.from_iterable(texts))
         new = [w for w in dict.fromkeys(words) if w not in self.places]
         if new:
@@ -121,6 +133,12 @@ class WordTokens:
         return ids, np.diff(upto, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def _tokens(tokenizer: str) -> WordTokens:
+    """One per worker process, so that a task knows the words of earlier ones."""
+    return WordTokens(tokenizer)
+
+
 SEGMENTS = "part int, segment long, n long, docs array<long>, counts array<long>, levels array<binary>, more array<binary>, ranks array<binary>"
 
 
@@ -133,7 +151,7 @@ def write_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     sent = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part, made = WordTokens(sent.value), 0, 0
+        tokens, part, made = _tokens(sent.value), 0, 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def segment() -> pd.DataFrame:
