@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cpgspark.functions.periods import month_start
 from cpgspark.functions.text import norm_code, norm_text
 from cpgspark.operators.fuzzy import similar_pairs
 from cpgspark.operators.lookup import lookup_status, status_of
 from cpgspark.session import checkpointed, fresh_dir, job_dir
 from cpgspark.sources.schemas import schema_of
-from cpgspark.sources.sinks import read_back, write_periods, write_table
+from cpgspark.sources.sinks import read_back, upsert_periods, write_table
 from cpgspark.sources.tables import Tables, table_path
 
 # Keyword rules (priority, keyword, label) for tagging products by name;
@@ -152,7 +153,8 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     Reads the records with their declared schema, matches them (status
     ``matched``, ``new`` or ``ambiguous``), and writes each group to its own
     table under ``target`` (matched, new-product queue, review), partitioned
-    by batch so a rerun of a batch replaces exactly its own rows. Returns
+    by the month received. A record delivered or matched again leaves the table
+    where it was before, so the queues hold open records only. Returns
     one row per record of this delivery, from the same checkpointed result
     the three tables were written from (reading the tables back would also
     return earlier deliveries, and open every small batch file again).
@@ -161,17 +163,19 @@ def intake_batch_match(spark: SparkSession, intake_path: str, master: DataFrame,
     # matched once; the reliable checkpoint (in the shared folder) feeds the
     # three writes, so they neither repeat the matching nor depend on
     # executors that may be gone
-    full = checkpointed(cascade_match(intake, master, unmatched="new", keep_input=True))
+    matched = cascade_match(intake, master, unmatched="new", keep_input=True)
+    full = checkpointed(matched.withColumn("received_month", month_start(F.col("received_at"))))
     for status, name in (("matched", "matched"), ("new", "new_products"), ("ambiguous", "review")):
-        write_periods(full.where(F.col("match_status") == status), f"{target}/{name}", ["batch_id"])
+        upsert_periods(full.where(F.col("match_status") == status), f"{target}/{name}", "record_id", "received_month", full)
     return full.select("record_id", "match_status", "match_tier", "product_id")
 
 
 def master_upsert(master: DataFrame, intake: DataFrame, target: str) -> DataFrame:
     """Next master snapshot from matched and new intake records.
 
-    * A matched record updates its product's name, brand and category
-      (normalized text; the latest received record per product wins).
+    * Matched records fill in a product's missing name, brand or category, each
+      with the latest received value (normalized text). Values that the master
+      has stay as they are: feeds cut names off and change their case.
     * New records with the same normalized SKU form one new product, whose
       id is derived from that SKU, so reruns assign the same id.
     * ``action`` is ``updated`` when a value changed, ``unchanged`` otherwise,
@@ -183,19 +187,15 @@ def master_upsert(master: DataFrame, intake: DataFrame, target: str) -> DataFram
     matched = cascade_match(intake, master, unmatched="new")
     rec = intake.join(matched, "record_id")
     upd = rec.where(F.col("match_status") == "matched").groupBy("product_id").agg(
-        F.max_by(
-            F.struct(norm_text("raw_name").alias("n"), norm_text("raw_brand").alias("b"), norm_text("raw_category").alias("c")),
-            F.struct("received_at", "record_id"),
-        ).alias("u")
+        *[F.max_by(norm_text(c), F.when(norm_text(c).isNotNull(), F.struct("received_at", "record_id"))).alias(f"_{c}")
+          for c in ("raw_name", "raw_brand", "raw_category")]
     )
     cur = master.select("product_id", "sku", "product_name", "brand", "category", "list_price", "status")
     joined = cur.join(upd, "product_id", "left")
-    name = F.coalesce(F.col("u.n"), F.col("product_name"))
-    brand = F.coalesce(F.col("u.b"), F.col("brand"))
-    cat = F.coalesce(F.col("u.c"), F.col("category"))
-    changed = F.col("u").isNotNull() & (
-        ~name.eqNullSafe(F.col("product_name")) | ~brand.eqNullSafe(F.col("brand")) | ~cat.eqNullSafe(F.col("category"))
-    )
+    name = F.coalesce("product_name", "_raw_name")
+    brand = F.coalesce("brand", "_raw_brand")
+    cat = F.coalesce("category", "_raw_category")
+    changed = ~name.eqNullSafe(F.col("product_name")) | ~brand.eqNullSafe(F.col("brand")) | ~cat.eqNullSafe(F.col("category"))
     kept = joined.select(
         "product_id", "sku", name.alias("product_name"), brand.alias("brand"), cat.alias("category"),
         "list_price", "status", F.when(changed, "updated").otherwise("unchanged").alias("action"),

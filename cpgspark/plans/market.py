@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cpgspark.functions.periods import month_start, year_of
 from cpgspark.operators.dedup import latest_per_key
 from cpgspark.plans.clean import member_paid_lines, paid_lines, with_product
-from cpgspark.session import job_dir
+from cpgspark.session import checkpointed, job_dir
+from cpgspark.sources.optional import read_if_exists
 from cpgspark.sources.sinks import read_back, write_periods
 from cpgspark.sources.tables import Tables
 
@@ -38,12 +39,16 @@ def latest_panel(panel: DataFrame) -> DataFrame:
 def market_panel_load(panel: DataFrame, target: str) -> DataFrame:
     """Write the latest-release panel partitioned by period and return it.
 
-    Only the periods present in this delivery are replaced, so a
-    restatement of one month rewrites that month and a rerun rewrites the
-    same files.
+    A delivery may hold some cells only, as restatements do: it is merged with
+    the stored cells of its periods, and those periods alone are rewritten.
     """
-    latest = latest_panel(panel).select(*PANEL_COLUMNS)
-    write_periods(latest, target, ["period"])
+    columns = [*PANEL_COLUMNS, "released_at", "panel_row_id"]
+    rows = panel.select(*columns)
+    stored = read_if_exists(panel.sparkSession, target)
+    if stored is not None:
+        periods = panel.select("period").distinct()
+        rows = rows.unionByName(stored.join(periods, "period", "left_semi").select(*columns))
+    write_periods(checkpointed(latest_panel(rows)), target, ["period"])
     return read_back(panel.sparkSession, target, list(PANEL_COLUMNS))
 
 

@@ -8,6 +8,6 @@ c AS (SELECT upper(trim(brand)) AS brand, category, ln(CAST(value_sales AS DOUBL
              ln(CAST(volume_units AS DOUBLE)) AS y
       FROM lp WHERE value_sales IS NOT NULL AND value_sales > 0 AND volume_units > 0)
 SELECT brand, category, count(*) AS n_cells,
-       CASE WHEN var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS elasticity,
-       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
-FROM c GROUP BY 1, 2 HAVING count(*) >= 3
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 THEN covar_pop(x, y) / var_pop(x) END AS elasticity,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(x, y) * covar_pop(x, y) / (var_pop(x) * var_pop(y)) END AS r2
+FROM c GROUP BY 1, 2

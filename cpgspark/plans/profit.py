@@ -167,7 +167,11 @@ def profit_bridge(
     order_lines: DataFrame, costs: DataFrame, products: DataFrame, base_year: int = 2023, current_year: int = 2024
 ) -> DataFrame:
     """Change in profit per category split into volume, mix, price, cost, new
-    and lost product effects; the six effects add up to the change.
+    and lost product effects.
+
+    The effects add up to the change but for the profit of products with a
+    quantity of 0 or less in a year: it counts in that year's profit, though
+    the product counts as absent.
 
     With q, p, c the quantity, unit price and unit cost of a product sold in
     both years, m = p - c, Q = sum q and M0 = sum q0 m0 / Q0:
@@ -238,6 +242,8 @@ def brand_pnl(
     * ``gross_profit`` = costed revenue - cogs.
     * ``direct_expenses``: ledger entries booked to the brand;
       ``shared_expenses``: its share of region pools (see ``expense_allocation``).
+    * ``unallocated_expenses``: shared expenses of pools without sales to carry
+      them, on the year's row without a brand.
     * ``operating_profit`` = gross_profit - direct - shared expenses.
     """
     lines = with_product(costed_lines(order_lines, costs), products, "brand").withColumn(
@@ -253,9 +259,12 @@ def brand_pnl(
     direct = ledger_clean(ledger).where(F.col("brand").isNotNull()).groupBy(
         "brand", year_of(F.col("period")).alias("year")
     ).agg(F.sum("amount").alias("direct_expenses"))
-    shared = expense_allocation(ledger, order_lines, stores, products).where(F.col("brand").isNotNull()).groupBy(
+    shared = expense_allocation(ledger, order_lines, stores, products).groupBy(
         "brand", year_of(F.col("period")).alias("year")
-    ).agg(F.sum("allocated").alias("shared_expenses"))
+    ).agg(
+        _sum_when(F.col("brand").isNotNull(), F.col("allocated")).alias("shared_expenses"),
+        _sum_when(F.col("brand").isNull(), F.col("allocated")).alias("unallocated_expenses"),
+    )
     df = join_null_safe(join_null_safe(sales, direct, ["brand", "year"], "full"), shared, ["brand", "year"], "full")
     zero = _zero_col
     gross = (zero("_costed_rev") - zero("cogs")).cast(COST)
@@ -266,7 +275,8 @@ def brand_pnl(
         gross.alias("gross_profit"),
         zero("direct_expenses").cast(MONEY).alias("direct_expenses"),
         zero("shared_expenses").cast(MONEY).alias("shared_expenses"),
-        (gross - zero("direct_expenses") - zero("shared_expenses")).cast(COST).alias("operating_profit"),
+        zero("unallocated_expenses").cast(MONEY).alias("unallocated_expenses"),
+        (gross - zero("direct_expenses") - zero("shared_expenses") - zero("unallocated_expenses")).cast(COST).alias("operating_profit"),
     )
 
 
@@ -290,7 +300,6 @@ def store_contribution(
     with no store to carry them stay on a row with a null store_id.
     """
     lines = with_store(costed_lines(order_lines, costs), stores, "region", "channel")
-    lines = lines.where(F.col("channel").isNotNull())
     monthly = lines.groupBy("store_id", "region", "channel", month_start(F.col("order_ts")).alias("period")).agg(
         F.sum("line_amount").alias("driver"),
         _sum_when(F.col("costed"), F.col("line_amount") - F.col("cost")).alias("gross_profit"),

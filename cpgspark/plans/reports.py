@@ -17,9 +17,9 @@ from cpgspark.functions.parse import REPORT_DATE_FORMATS, parse_amount, parse_da
 from cpgspark.functions.periods import month_start
 from cpgspark.functions.text import fold_width
 from cpgspark.plans.clean import clean_lines, with_product, with_store
-from cpgspark.session import job_dir
+from cpgspark.session import checkpointed, job_dir
 from cpgspark.sources.schemas import all_text_schema, schema_of
-from cpgspark.sources.sinks import write_periods
+from cpgspark.sources.sinks import upsert_periods
 from cpgspark.sources.tables import Tables, table_path
 
 # Reporting units (trimmed, lower-cased) and pieces per unit; any other
@@ -106,10 +106,11 @@ def distributor_report_load(spark: SparkSession, path: str, target: str, fmt: st
 
     Parses and validates every line, writes ok lines to ``target/sellout``
     partitioned by sale month and bad lines with their raw text to
-    ``target/quarantine`` partitioned by report month text. Each rerun
-    replaces exactly the months it carries. Returns one row per report line.
+    ``target/quarantine`` partitioned by report month text. A delivery may be
+    of any size: it replaces its own lines, also where a corrected one moves from
+    quarantine to the sell-out table. Returns one row per report line.
     """
-    v = validated_reports(read_reports(spark, path, fmt))
+    v = checkpointed(validated_reports(read_reports(spark, path, fmt)))
     ok = v.where(F.col("status") == "ok").select(
         "report_line_id", "distributor_code", "file_name", "row_no", "store_text", "sku_text",
         F.col("sale_date_v").alias("sale_date"), "qty", "amount", "pieces", "unit_text", "promo", "rebate_pct",
@@ -121,11 +122,11 @@ def distributor_report_load(spark: SparkSession, path: str, target: str, fmt: st
         F.col("sale_date_v").alias("sale_date"), "qty", "amount", "pieces", "status",
         F.coalesce(F.col("report_month"), F.lit("unknown")).alias("report_month_part"),
     )
-    write_periods(ok, f"{target}/sellout", ["sale_month"])
-    write_periods(bad, f"{target}/quarantine", ["report_month_part"])
+    upsert_periods(ok, f"{target}/sellout", "report_line_id", "sale_month", v)
+    upsert_periods(bad, f"{target}/quarantine", "report_line_id", "report_month_part", v)
     good = spark.read.schema(ok.schema).parquet(f"{target}/sellout").select(*LOAD_COLUMNS)
     rest = spark.read.schema(bad.schema).parquet(f"{target}/quarantine").select(*LOAD_COLUMNS)
-    return good.unionByName(rest)
+    return good.unionByName(rest).where(F.col("report_line_id").isNotNull())
 
 
 def norm_store_text(c: Column) -> Column:

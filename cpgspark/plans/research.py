@@ -163,6 +163,8 @@ def rake_factors(counts: list[tuple[str, str, int]], age_t: dict[str, float], ge
         err = max(abs(sum(n.get((a, g), 0) * fa[a] * fg[g] for g in gens) / total - at[a]) for a in ages)
         if err < 1e-12:
             break
+    else:
+        raise ValueError(f"the margins can't be met together; the ages still miss theirs by {err:.2g}")
     scale = total / sum(n.get((a, g), 0) * fa[a] * fg[g] for a in ages for g in gens)
     return {a: fa[a] * scale for a in ages}, fg
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -245,38 +244,25 @@ def basket_pair_counts(order_lines: DataFrame, min_orders: int = 20) -> DataFram
     clean lines. ``support`` is the share of baskets holding both products;
     ``lift`` divides it by the product of the two products' basket shares.
 
-    The pairs are counted by frequent-pattern growth (Spark ML FPGrowth): each
-    basket is compressed into per-partition prefix trees, so a large basket
-    costs work proportional to its size per partition instead of one row per
-    product pair, and a pair below the count is never materialized. The
-    baskets are checkpointed once because the fit reads them several times.
+    A pair can't be frequent unless both products are, so rarer products are
+    dropped before pairs are formed, and pairs are counted before the shuffle.
     """
-    items = paid_lines(order_lines).where(F.col("product_id").isNotNull())
-    baskets = checkpointed(items.groupBy("order_no").agg(F.array_sort(F.collect_set("product_id")).alias("items")))
-    n_baskets = baskets.count()
-    spark = baskets.sparkSession
-    schema = "product_a bigint, product_b bigint, n_orders bigint, support double, lift double"
-    if n_baskets < min_orders:
-        return spark.createDataFrame([], schema)
-    # FPGrowth keeps itemsets with freq >= ceil(minSupport * n); half a basket
-    # below the count makes that ceiling exactly min_orders despite rounding.
-    model = FPGrowth(itemsCol="items", minSupport=(min_orders - 0.5) / n_baskets).fit(baskets.select("items"))
-    small = checkpointed(model.freqItemsets.where(F.size("items") <= 2))
-    singles = small.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("n_with"))
-    pairs = small.where(F.size("items") == 2).select(
-        F.least(F.col("items")[0], F.col("items")[1]).alias("product_a"),
-        F.greatest(F.col("items")[0], F.col("items")[1]).alias("product_b"),
-        F.col("freq").alias("n_orders"),
-    )
-    a = singles.withColumnRenamed("product_id", "product_a").withColumnRenamed("n_with", "n_a")
-    b = singles.withColumnRenamed("product_id", "product_b").withColumnRenamed("n_with", "n_b")
+    items = paid_lines(order_lines).select("order_no", "product_id")
+    # an order without products known by id is no basket
+    baskets = checkpointed(items.where(F.col("product_id").isNotNull()).distinct())
+    n_baskets = baskets.agg(F.count_distinct("order_no").alias("n")).first()["n"]
+    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_with")).where(F.col("n_with") >= min_orders)
+    common = baskets.join(singles, "product_id")
+    a = common.select("order_no", F.col("product_id").alias("product_a"), F.col("n_with").alias("n_a"))
+    b = common.select("order_no", F.col("product_id").alias("product_b"), F.col("n_with").alias("n_b"))
+    pairs = a.join(b, (a["order_no"] == b["order_no"]) & (F.col("product_a") < F.col("product_b"))).groupBy(
+        "product_a", "product_b", "n_a", "n_b"
+    ).agg(F.count(F.lit(1)).alias("n_orders")).where(F.col("n_orders") >= min_orders)
     n = F.lit(float(n_baskets))
     support = F.col("n_orders").cast("double") / n
-    share_a = F.col("n_a").cast("double") / n
-    share_b = F.col("n_b").cast("double") / n
-    return pairs.join(a, "product_a").join(b, "product_b").select(
-        F.col("product_a").cast("bigint"), F.col("product_b").cast("bigint"),
-        F.col("n_orders").cast("bigint"), support.alias("support"), (support / (share_a * share_b)).alias("lift"),
+    return pairs.select(
+        "product_a", "product_b", "n_orders", support.alias("support"),
+        (support / (F.col("n_a") / n * (F.col("n_b") / n))).alias("lift"),
     )
 
 

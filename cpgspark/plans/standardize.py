@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpgspark.sources.optional import read_if_exists
 from cpgspark.functions.periods import month_start
 from cpgspark.functions.text import norm_text
 from cpgspark.operators.dedup import latest_non_null_fields
 from cpgspark.plans.clean import LINE_KEY, latest_lines
 from cpgspark.session import checkpointed, job_dir
 from cpgspark.sources.schemas import schema_of
-from cpgspark.sources.sinks import write_periods
+from cpgspark.sources.sinks import read_periods, write_periods
 from cpgspark.sources.tables import Tables, table_path
 
 # Normalized texts that mean "no value".
@@ -82,7 +81,8 @@ def order_lines_load(
     new = spark.read.schema(schema_of("order_lines")).parquet(path).withColumn(
         "order_month", month_start(F.col("order_ts"))
     )
-    stored = read_if_exists(spark, f"{target}/lines")
+    stored = read_periods(spark, f"{target}/lines", "order_no")
+    touched = new.select("order_month").distinct()
     if stored is not None:
         touched = new.select("order_month").union(
             stored.join(new.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi").select("order_month")
@@ -92,12 +92,13 @@ def order_lines_load(
     else:
         rows = new.select(*raw_cols, "order_month")
     latest = latest_lines(rows).withColumn("order_month", month_start(F.col("order_ts")))
-    checked = checkpointed(failed_rules(latest, products, stores))
-    write_periods(checked, f"{target}/lines", ["order_month"])
+    checked, touched = checkpointed(failed_rules(latest, products, stores)), checkpointed(touched)
     ok = F.size("failed_rules") == 0
-    write_periods(checked.where(ok), f"{target}/clean", ["order_month"])
-    write_periods(checked.where(~ok), f"{target}/quarantine", ["order_month"])
-    return spark.read.parquet(f"{target}/lines").select(*LOAD_COLUMNS)
+    # months left without a line in a table are emptied there
+    write_periods(checked.where(ok), f"{target}/clean", ["order_month"], touched)
+    write_periods(checked.where(~ok), f"{target}/quarantine", ["order_month"], touched)
+    write_periods(checked, f"{target}/lines", ["order_month"], touched)
+    return read_periods(spark, f"{target}/lines", "order_no").select(*LOAD_COLUMNS)
 
 
 # ---------------------------------------------------------------- entry points

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -33,13 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so every
-    executor sees them. Only when the setting is absent (a local test
-    session) a fresh folder is made and registered as the checkpoint dir.
+    executor sees them. Only a local session without the setting gets a fresh
+    folder; on a cluster a machine's own folder would hide files from the rest.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="cpgspark-")
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
@@ -48,13 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: str, version: str = "") -> str:
     """Stable output folder of ``job`` run over the tables at ``source``.
 
+    Another ``version`` of the source gets a folder of its own.
+
     The same job over the same input always lands in the same folder, so a
     rerun replaces its own partitions (idempotent) instead of piling up copies.
     """
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source)).hex[:12]
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, source.rstrip("/") + version).hex[:12]
     return f"{shared_dir(spark)}/cpgspark/{job}/{tag}"
 
 

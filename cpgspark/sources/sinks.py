@@ -18,8 +18,16 @@ from cpgspark.session import checkpointed
 from cpgspark.sources.optional import read_if_exists
 
 
-def write_periods(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` at ``path``."""
+def write_periods(df: DataFrame, path: str, partition_by: Sequence[str], touched: DataFrame | None = None) -> None:
+    """Replace only the partitions present in ``df`` at ``path``.
+
+    Partitions of ``touched`` without a row in ``df`` lose their rows: they get
+    one row in which all else is null, which ``read_periods`` leaves out.
+    """
+    if touched is not None:
+        keys = list(partition_by)
+        emptied = touched.select(*keys).distinct().join(df.select(*keys).distinct(), keys, "left_anti")
+        df = df.unionByName(emptied, allowMissingColumns=True)
     spark = df.sparkSession
     old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -35,6 +43,32 @@ def write_periods(df: DataFrame, path: str, partition_by: Sequence[str]) -> None
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
 
 
+def read_periods(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The table at ``path`` without the marks of emptied partitions, or None before the first write."""
+    df = read_if_exists(spark, path)
+    return None if df is None else df.where(F.col(key).isNotNull())
+
+
+def upsert_periods(fresh: DataFrame, path: str, key: str, part: str, delivered: DataFrame | None = None) -> None:
+    """Put ``fresh`` rows into the table at ``path`` in place of stored rows with the same ``key``.
+
+    ``delivered`` may list more keys whose stored rows go, such as those of rows
+    that now belong in another table. All other rows stay, so a delivery may be
+    of any size. Only partitions that hold a delivered key, before or after, are
+    rewritten; the merged rows are checkpointed first, so the write never reads
+    the files that it replaces. The same delivery again changes nothing.
+    """
+    keys = (fresh if delivered is None else delivered).select(key).distinct()
+    touched, rows = fresh.select(part), fresh
+    old = read_periods(fresh.sparkSession, path, key)
+    if old is not None:
+        touched = touched.union(old.join(keys, key, "left_semi").select(part)).distinct()
+        kept = old.join(touched, part, "left_semi").join(keys, key, "left_anti")
+        rows = kept.select(*fresh.columns).unionByName(fresh)
+        touched = checkpointed(touched)
+    write_periods(checkpointed(rows), path, [part], touched)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(path)

@@ -11,7 +11,7 @@ from cpgspark.plans.clean import LINE_KEY, version_order
 from cpgspark.session import checkpointed, job_dir
 from cpgspark.sources.optional import read_if_exists
 from cpgspark.sources.schemas import schema_of
-from cpgspark.sources.sinks import write_periods
+from cpgspark.sources.sinks import read_periods, write_periods
 from cpgspark.streaming.merge import merge_distinct, merge_latest
 
 EVENT_COLUMNS = ("event_id", "device_id", "member_id", "session_id", "event_ts", "received_at", "event_type",
@@ -43,7 +43,7 @@ def event_stream_dedup(
         merge_latest(batch, target, ["event_id"], [F.col("received_at").asc()], "event_date")
 
     _run(stream, apply, checkpoint)
-    return spark.read.parquet(target).select(*EVENT_COLUMNS)
+    return read_periods(spark, target, "event_id").select(*EVENT_COLUMNS)
 
 
 def order_lines_stream_load(
@@ -58,7 +58,7 @@ def order_lines_stream_load(
         merge_latest(batch, target, list(LINE_KEY), version_order(batch.columns), "order_month")
 
     _run(stream, apply, checkpoint)
-    return spark.read.parquet(target).select(*LINE_COLUMNS)
+    return read_periods(spark, target, "order_no").select(*LINE_COLUMNS)
 
 
 def live_store_sales(
@@ -85,13 +85,13 @@ def live_store_sales(
         merge_distinct(batch.where(late).withColumn("load_date", F.to_date("loaded_at")), late_path, "load_date")
         on_time = batch.where(~late)
         days = on_time.select("order_date")
-        stored = read_if_exists(spark, accepted_path)
+        stored = read_periods(spark, accepted_path, "order_no")
         if stored is not None:
             # days that held an earlier version of a line in this batch change too
             days = days.union(stored.join(on_time.select(*LINE_KEY), list(LINE_KEY), "left_semi").select("order_date"))
         days = checkpointed(days.distinct())
         merge_latest(on_time, accepted_path, list(LINE_KEY), version_order(on_time.columns), "order_date")
-        lines = spark.read.parquet(accepted_path).join(days, "order_date", "left_semi")
+        lines = read_periods(spark, accepted_path, "order_no").join(days, "order_date", "left_semi")
         live = F.col("status") != "cancelled"
         # hours whose lines are all cancelled keep a row with n_lines 0, so the
         # day's partition is always rewritten and never keeps stale totals
@@ -99,7 +99,7 @@ def live_store_sales(
             F.count(F.when(live, 1)).alias("n_lines"),
             F.sum(F.when(live, F.col("line_amount"))).cast("decimal(38,2)").alias("net"),
         )
-        write_periods(checkpointed(hourly), hourly_path, ["order_date"])
+        write_periods(checkpointed(hourly), hourly_path, ["order_date"], days)
 
     _run(stream, apply, checkpoint)
     out = read_if_exists(spark, hourly_path)
@@ -113,16 +113,26 @@ def table_glob(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parque[t]"
 
 
+def stream_dir(spark: SparkSession, job: str, base: str, table: str) -> str:
+    """Folder of a stream's tables and progress over one state of its source file.
+
+    A file that was replaced is another source: progress noted for the old one
+    would hide the new rows.
+    """
+    files = spark.read.format("binaryFile").load(table_glob(base, table)).select("path", "modificationTime", "length")
+    return job_dir(spark, job, base, str(sorted(tuple(r) for r in files.collect())))
+
+
 def run_event_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
-    root = job_dir(spark, "event_stream_dedup", base)
+    root = stream_dir(spark, "event_stream_dedup", base, "app_events")
     return event_stream_dedup(spark, table_glob(base, "app_events"), f"{root}/events", f"{root}/_checkpoint")
 
 
 def run_order_lines_stream_load(spark: SparkSession, base: str) -> DataFrame:
-    root = job_dir(spark, "order_lines_stream", base)
+    root = stream_dir(spark, "order_lines_stream", base, "order_lines")
     return order_lines_stream_load(spark, table_glob(base, "order_lines"), f"{root}/lines", f"{root}/_checkpoint")
 
 
 def run_live_store_sales(spark: SparkSession, base: str) -> DataFrame:
-    root = job_dir(spark, "live_store_sales", base)
+    root = stream_dir(spark, "live_store_sales", base, "order_lines")
     return live_store_sales(spark, table_glob(base, "order_lines"), f"{root}/tables", f"{root}/_checkpoint")

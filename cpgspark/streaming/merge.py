@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cpgspark.operators.dedup import latest_per_key
 from cpgspark.sources.optional import read_if_exists
 from cpgspark.session import checkpointed
-from cpgspark.sources.sinks import write_periods
+from cpgspark.sources.sinks import read_periods, write_periods
 
 
 def merge_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Sequence[Column], part: str) -> None:
@@ -23,7 +22,8 @@ def merge_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Sequ
     """
     spark = batch.sparkSession
     best = latest_per_key(batch, keys, order)
-    old = read_if_exists(spark, target)
+    old = read_periods(spark, target, keys[0])
+    touched = best.select(part)
     if old is not None:
         moved = old.join(best.select(*keys), list(keys), "left_semi").select(part)
         touched = best.select(part).union(moved).distinct()
@@ -31,7 +31,9 @@ def merge_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Sequ
         merged = latest_per_key(old_rows.unionByName(best), keys, order)
     else:
         merged = best
-    write_periods(checkpointed(merged), target, [part])
+    # a row whose new version lies in another partition leaves its old one
+    touched = checkpointed(touched.distinct())
+    write_periods(checkpointed(merged), target, [part], touched)
 
 
 def merge_distinct(batch: DataFrame, target: str, part: str) -> None:
