@@ -22,7 +22,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,12 @@ BLOCK = 512  # bits that a directory entry covers
 SEGMENT = 1 << 20  # tokens after which a new segment begins
 END = 1
 KNOWN_WORDS = 1_200_000  # words whose ids a worker remembers, about 200 MB
-#: A comma or full stop between a letter or digit and white space is always a token by itself.
-STOP = re.compile(rb"(?<=[0-9A-Za-z])([.,])(?=[\x20\x09-\x0D]|\Z)")
+#: Marks between a letter or digit (ASCII or Latin-1) and white space are always a token sequence by themselves.
+#: The first mark comes first in the pattern, for speed, and then looks back.
+_MARK = rb"[!-/:-@\[-`{-~]"
+MARKS = re.compile(
+    rb"(%b(?:(?<=[0-9A-Za-z]%b)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]%b))%b*)(?=[\x20\x09-\x0D]|\Z)" % (_MARK, _MARK, _MARK, _MARK)
+)
 
 
 class Codes:
@@ -104,12 +108,12 @@ class WordTokens:
 
     @staticmethod
     def split(text: bytes) -> list[bytes]:
-        """Parts that are encoded alone. Case and stops are taken off so that fewer parts differ.
+        """Parts that are encoded alone. Case and marks are taken off so that fewer parts differ.
 
         ``bytes.split`` knows ASCII white space alone; the tokenizer sees to
         the rest. Names of special tokens would change meaning in lower case.
         """
-        return STOP.sub(rb" \1", text if b"<|" in text else text.lower()).split()
+        return text.split() if b"<|" in text else MARKS.sub(rb" \1", text.lower()).split()
 
     def __call__(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, an END after each, and the number of ids per text."""
@@ -117,15 +121,17 @@ class WordTokens:
             self.forget()
         texts = [[*(self.split(t.encode()) if isinstance(t, str) else ()), b" "] for t in texts]
         words = list(chain.from_iterable(texts))
-        new = [w for w in dict.fromkeys(words) if w not in self.places]
-        if new:
+        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = list(dict.fromkeys(words[i] for i in unknown))
             found = [e.ids for e in self.encode([w.decode() for w in new], add_special_tokens=False)]
             counts = np.array([len(x) for x in found], np.int64)
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self.counts = np.concatenate([self.counts, counts])
-        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+            places[unknown] = [self.places[words[i]] for i in unknown]
         counts = self.counts[places]
         ends = np.cumsum(counts)
         ids = self.ids[np.repeat(self.starts[places] - ends + counts, counts) + np.arange(counts.sum())]
