@@ -69,7 +69,8 @@ def token_counts(urls: DataFrame, tokens: Iterable[str]) -> dict[str, int]:
     """How many URLs (columns host, path) hold each of the tokens; at most one entry per token."""
     held = F.explode(F.array_distinct(F.regexp_extract_all(F.concat_ws("\n", "host", "path"), F.lit("([0-9A-Za-z]+)"))))
     wanted = urls.sparkSession.createDataFrame([(t,) for t in sorted(set(tokens))], "token string")
-    return {r["token"]: r["count"] for r in urls.select(held.alias("token")).join(wanted, "token").groupBy("token").count().collect()}
+    # MAX_RULES bounds the tokens, so tokens of URLs needn't be shuffled to meet them
+    return {r["token"]: r["count"] for r in urls.select(held.alias("token")).join(F.broadcast(wanted), "token").groupBy("token").count().collect()}
 
 
 class RuleIndex:
