@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cpgspark.functions.periods import month_start, year_of
+from cpgspark.operators.ranking import ranked_in_groups
 from cpgspark.plans.clean import clean_lines, paid_lines, with_product, with_store
 from cpgspark.session import checkpointed
 from cpgspark.sources.tables import Tables
@@ -132,11 +133,9 @@ def product_abc_class(order_lines: DataFrame, products: DataFrame, a_cut: float
     """
     lines = clean_lines(order_lines).join(products.select("product_id", "category"), "product_id", "inner")
     per = lines.groupBy("category", "product_id").agg(_money_sum().alias("net"))
-    order = Window.partitionBy("category").orderBy(F.col("net").desc_nulls_last(), F.col("product_id").asc())
-    before = F.sum("net").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    total = F.sum("net").over(Window.partitionBy("category"))
-    prior = F.try_divide(F.coalesce(before, F.lit(0)).cast("double"), total.cast("double"))
-    out = per.withColumn("prior_share", prior)
+    order = (F.col("net").desc_nulls_last(), F.col("product_id").asc())
+    ranked = ranked_in_groups(per, ["category"], order, "net")
+    out = ranked.withColumn("prior_share", F.try_divide(F.col("before").cast("double"), F.col("total").cast("double")))
     return out.withColumn(
         "abc",
         F.when(F.col("prior_share") < a_cut, "A").when(F.col("prior_share") < b_cut, "B").otherwise("C"),
@@ -169,13 +168,10 @@ def store_sales_ranking(order_lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Stores ranked by yearly net within their channel, with their share of it."""
     lines = clean_lines(order_lines).join(stores.select("store_id", "channel"), "store_id", "inner")
     per = lines.groupBy("channel", year_of(F.col("order_ts")).alias("year"), "store_id").agg(_money_sum().alias("net"))
-    grp = Window.partitionBy("channel", "year")
-    ranked = Window.partitionBy("channel", "year").orderBy(F.col("net").desc_nulls_last(), F.col("store_id").asc())
-    total = F.sum("net").over(grp)
-    return per.select(
-        "channel", "year", "store_id", "net",
-        F.row_number().over(ranked).cast("int").alias("rank"),
-        F.when(total != 0, F.col("net").cast("double") / total.cast("double")).alias("share"),
+    order = (F.col("net").desc_nulls_last(), F.col("store_id").asc())
+    return ranked_in_groups(per, ["channel", "year"], order, "net").select(
+        "channel", "year", "store_id", "net", "rank",
+        F.when(F.col("total") != 0, F.col("net").cast("double") / F.col("total").cast("double")).alias("share"),
     )
 
 

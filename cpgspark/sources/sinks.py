@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cpgspark.operators.joins import join_null_safe
 from cpgspark.session import checkpointed
 from cpgspark.sources.optional import read_if_exists
 
@@ -63,7 +64,7 @@ def upsert_periods(fresh: DataFrame, path: str, key: str, part: str, delivered:
     old = read_periods(fresh.sparkSession, path, key)
     if old is not None:
         touched = touched.union(old.join(keys, key, "left_semi").select(part)).distinct()
-        kept = old.join(touched, part, "left_semi").join(keys, key, "left_anti")
+        kept = join_null_safe(old, touched, [part], "left_semi").join(keys, key, "left_anti")
         rows = kept.select(*fresh.columns).unionByName(fresh)
         touched = checkpointed(touched)
     write_periods(checkpointed(rows), path, [part], touched)
@@ -80,8 +81,6 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
-
-
 def upsert_by_key(fresh: DataFrame, path: str, key: str, buckets: int = 16) -> DataFrame:
     """Upsert ``fresh`` into the table at ``path`` by ``key`` and return the table.
 
