@@ -27,10 +27,12 @@ from cpgspark.llm.common import bare_words, chunks, word_hashes
 
 BITS = 22
 MAX_EXAMPLES = 20_000
-PASSES = 5
+PASSES = 10
 # alpha, beta, lambda1 and lambda2 of FTRL-proximal. At twice the number of
 # passes, lambda1 keeps out features that only one or two texts have.
-RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 10.0, 0.1
+RATE, SMOOTHING, L1, L2 = 3.0, 1.0, 20.0, 0.1
+# Toxic texts are rare, so each counts as this many others.
+TOXIC_WEIGHT = 8
 
 
 def features(texts: pd.Series) -> Iterator[np.ndarray]:
@@ -57,7 +59,7 @@ def learn(examples: list[tuple[np.ndarray, int]], seed: int = 0) -> tuple[np.nda
             places = np.append(places, 1 << BITS)
             z_at, n_at = z[places], n[places]
             w = weights(z_at, n_at, l1[places])
-            slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            slope = (1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label) * (TOXIC_WEIGHT if label else 1)
             z[places] = z_at + slope - (np.sqrt(n_at + slope * slope) - np.sqrt(n_at)) / RATE * w
             n[places] = n_at + slope * slope
     w = weights(z, n, l1)
