@@ -100,11 +100,23 @@ def test_edited_items_are_found_and_clean_texts_left(spark, docs):
     assert leaked_items.leaked_items(docs.limit(0), table.limit(0)).count() == 0
 
 
+def test_edited_items_are_found_beside_exact_copies(spark):
+    # made-up items; every fourth word is replaced in the edited copies, 10 to 15
+    items = [(k, " ".join(f"item{k}x{j}" for j in range(30))) for k in range(6)]
+    rows = [(10 + k, " ".join("new" if j % 4 == 3 else w for j, w in enumerate(t.split()))) for k, t in items]
+    rows += [(100 * n + k, f"before {t} after") for n in (1, 2, 3) for k, t in items]
+    found = leaked_items.leaked_items(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(doc, doc % 10) for doc, _ in rows}
+
+
 def test_alignment_scores():
     a = np.arange(10, dtype=np.uint64)
     assert leaked_items.align(a, a) == (10.0, 10)
     assert leaked_items.align(a, np.delete(a, 4)) == (8.5, 9)
     assert leaked_items.align(a, a[:0])[0] == 0
+    rnd = np.random.default_rng(0)
+    pairs = [(rnd.integers(0, 12, 15).astype(np.uint64), rnd.integers(0, 20, 25).astype(np.uint64)) for _ in range(300)]
+    assert all(leaked_items.align(x, y)[0] <= leaked_items.most_weight(x, y) for x, y in pairs)
 
 
 def test_mix_meets_targets_whatever_the_partitioning(spark, docs):
