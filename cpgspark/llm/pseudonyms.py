@@ -11,8 +11,10 @@ they can't be traced back; with it they can, as a permutation has an inverse.
 * IP addresses must have four numbers up to 255.
 * Dates must exist and lie in the 400 years from FIRST_DAY, whose days are permuted.
 
-E-mail addresses and long hexadecimal secrets have no number to permute: a keyed
-digest stands for the secret, or for the part of the address before the ``@``.
+E-mail addresses and hexadecimal secrets of 32 digits or more have no number to
+permute: a keyed digest stands for the secret, or for the part of the address
+before the ``@``. That part begins where its characters do, also in the middle of
+a text without white space, and may have any length.
 
 Numbers that fail validation stay. A null text stays null. All work consists of
 built-in column functions; documents are neither moved nor collected.
@@ -35,9 +37,13 @@ CARD = r"(?:\d[ -]?){12,18}\d"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
-SECRET = r"[0-9a-f]{32,64}|[0-9A-F]{32,64}"
-MAIL = r"[^\s@<>\"'(),;:]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-FOUND = rf"(?<![^\s<>\"'(),;:=\[])(?:{MAIL})|(?<![\w+.-])(?:{SECRET}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?![\w-]|\.\d)"
+SECRET = r"[0-9a-f]{32,}+|[0-9A-F]{32,}+"
+# scripts written without spaces: their words before an address in Latin letters are not part of it
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+NAME = rf"[\p{{L}}\p{{M}}\p{{N}}._%+=\&~!$^\-&&[^{UNSPACED}]]"
+# each run of characters is tried from its start only, so the time grows with the text's length alone
+MAIL = rf"(?:(?<!{NAME}){NAME}++|(?<![{UNSPACED}])[{UNSPACED}]++)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+FOUND = rf"{MAIL}|(?<![\w+.-])(?:{SECRET}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?![\w-]|\.\d)"
 
 
 def _secret_number(key: str, tweak: str, round_: Column, value: Column) -> Column:
@@ -131,7 +137,8 @@ def _date(text: Column, key: str) -> Column:
 
 
 def _digest(text: Column, key: str, length: Column) -> Column:
-    return F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("digest"), text), 256), F.lit(1), length)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("digest"), text), 256)
+    return F.substring(F.repeat(digest, F.ceil(length / 64).cast("int")), F.lit(1), length)
 
 
 def pseudonym(value: Column, key: str) -> Column:

@@ -208,6 +208,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert every.where(pseudonyms.permute_digits(F.col("p"), "k", back=True) != F.col("d")).count() == 0
 
 
+def test_addresses_and_secrets_of_any_length_are_replaced(spark):
+    # made-up addresses and keys
+    secret = "0123456789abcdef" * 8
+    before = ["", "请" * 100, "field|" * 20, "to:", "https://example.org/" + "a/" * 50 + "?m:"]
+    texts = [f"{b}zhang.san@example.com" for b in before] + ["n" * 80 + "@example.com", "张三@example.com", "josé@example.com", secret, secret.upper(), "a." * 50_000, "请" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.with_pseudonyms(rows, "k").orderBy("doc_id").collect()]
+    assert len(got[0]) == len("@example.com") + 12 and got[:5] == [b + got[0] for b in before]
+    assert all(len(t) == len(got[0]) and t.endswith("@example.com") for t in got[5:8]) and len(set(got[5:8])) == 3
+    assert all(len(t) == 128 and t.lower() != secret for t in got[8:10]) and got[10:] == texts[10:]
+
+
 def test_codes_give_any_token():
     rnd = np.random.default_rng(0)
     for n in (0, 1, 511, 512, 513, 3000):
