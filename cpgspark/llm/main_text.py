@@ -40,6 +40,8 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end an open one of the same kind.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Elements that can stand in a head; others end it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound html link meta noframes noscript script style template title".split())
 #: Words in class, id or role of elements that hold no main text.
 LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|"
@@ -64,7 +66,13 @@ class _Blocks(HTMLParser):
             self.blocks.append((tuple(name for _, name, _ in self.open), text))
         self.text = []
 
+    def in_head(self) -> bool:
+        """Whether the innermost open element is the head."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.in_head() and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag not in BLOCKS and tag not in DROPPED:
             self.text += [" "] * (tag == "br")
             return
@@ -86,6 +94,8 @@ class _Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and not data.isspace():
+            self.handle_endtag("head")
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
 

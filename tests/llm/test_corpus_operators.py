@@ -180,6 +180,13 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in main_text.with_main_text(rows).collect()} == {1: "", 2: "", 3: want, 4: "", 5: "a\na", 6: "x, y."}
 
 
+def test_head_may_lack_its_end_tag():
+    text = "First paragraph, long enough to count. It goes on."
+    head = "<html><head><meta charset=utf-8>\n<title>Site</title><style>p {}</style>\n"
+    for rest in (f"<body><p>{text}</p></body>", f"<p>{text}", f"<div><p>{text}</div>", f"<b>First</b>{text[5:]}", text, f"<noscript><body><p>{text}", f"</head><body><p>{text}"):
+        assert main_text.main_text(head + rest) == text
+
+
 def test_toxicity_is_learned(spark):
     rnd = random.Random(2)
     # made-up insults mark the toxic texts
