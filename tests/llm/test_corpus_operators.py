@@ -74,7 +74,16 @@ def test_near_copies_on_odd_rows(spark, docs):
     assert got.where("n_shingles = 0 and doc_id != component_id").count() == 0
     assert shingle_join.similar_classes(docs.limit(0)).count() == 0
     kept = shingle_join.keep_one_per_class(docs)
-    assert kept.columns == docs.columns and kept.where("doc_id = 0").count() == 2
+    assert kept.columns == docs.columns and kept.where("doc_id = 0").count() == 1  # the row is there twice
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    rnd = random.Random(8)
+    a, b, c, d = (_prose(rnd, 60) for _ in range(4))
+    # a repeated row, copies without an id, and a unique text whose id also stands on a copy
+    rows = [(1, a), (1, a), (2, a + " more"), (None, b), (None, b), (None, a), (2, c), (3, d), (None, d), (5, None), (5, None), (6, " ")]
+    kept = shingle_join.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (None, b), (2, c), (3, d), (5, None), (5, None), (6, " ")]))
 
 
 def test_quality_traits_and_verdicts(spark, docs):
