@@ -42,7 +42,7 @@ SECRET = r"[0-9a-f]{32,}+|[0-9A-F]{32,}+"
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 NAME = rf"[\p{{L}}\p{{M}}\p{{N}}._%+=\&~!$^\-&&[^{UNSPACED}]]"
 # each run of characters is tried from its start only, so the time grows with the text's length alone
-MAIL = rf"(?:(?<!{NAME}){NAME}++|(?<![{UNSPACED}])[{UNSPACED}]++)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = rf"(?:(?<!{NAME}){NAME}++|(?<![{UNSPACED}])[{UNSPACED}]++)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 FOUND = rf"{MAIL}|(?<![\w+.-])(?:{SECRET}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?![\w-]|\.\d)"
 
 

@@ -259,3 +259,14 @@ def test_stored_tokens_match_the_tokenizer(spark, docs):
     with open(path, encoding="utf-8") as f:
         store = token_store.write_tokens(rows, f.read())
     assert sorted(map(tuple, token_store.read_tokens(store).collect())) == want
+
+
+def test_long_repetitions_are_handled(spark):
+    # made-up texts that make a backtracking pattern go one level deeper for each repeat
+    texts = ["word " * 300_000, "a@b" + ".c" * 300_000, "1 " * 300_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    traits = rows.orderBy("doc_id").select(quality_votes.text_traits(F.col("text")).alias("t")).collect()
+    assert [r.t.n_words for r in traits] == [300_000, 1, 300_000] and traits[0].t.n_echo_chars > 1_000_000
+    assert quality_votes.keep_good(rows).count() <= 3
+    got = [r.text for r in pseudonyms.with_pseudonyms(rows, "k").orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[1].endswith("@b" + ".c" * 300_000) and got[1][0] != "a"
