@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+WORK_DIR = "cpgspark.work.dir"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cpgspark") -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
@@ -30,20 +32,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``cpgspark.work.dir``, or else by ``spark.checkpoint.dir``.
 
     Jobs write their tables and streaming checkpoints below it, so every
-    executor sees them. Only a local session without the setting gets a fresh
-    folder; on a cluster a machine's own folder would hide files from the rest.
+    executor sees them. The first setting may change while a session runs.
+    Only a local session without either gets a fresh folder; on a cluster a
+    machine's own folder would hide files from the rest.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get(WORK_DIR, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="cpgspark-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(WORK_DIR, path)
     if not spark.sparkContext.getCheckpointDir():
         # reliable DataFrame checkpoints go to the same shared folder
         spark.sparkContext.setCheckpointDir(path)

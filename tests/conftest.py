@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from cpgspark.session import WORK_DIR
+
 TABLES = (
     "stores product_master intake_records order_lines distributor_reports market_panel unit_costs "
     "expense_ledger members app_events survey_responses survey_codebook"
@@ -32,10 +34,8 @@ def spark():
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        path = tempfile.mkdtemp(prefix="cpgspark-test-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.conf.set(WORK_DIR, tempfile.mkdtemp(prefix="cpgspark-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
