@@ -48,11 +48,13 @@ def failure_cells(docs: DataFrame, labels: DataFrame, part: str = "source") -> D
     Bit 16 is E: the text equals that of a document with a smaller id.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce(part, F.lit("")).alias("part"), text_failures(text).alias("fails"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    last = F.lit(2**63 - 1)  # the place of a missing id
+    rows = docs.select("doc_id", F.coalesce("doc_id", last).alias("place"), F.coalesce(part, F.lit("")).alias("part"), text_failures(text).alias("fails"), F.unhex(F.sha2(text, 256)).alias("digest"))
     marks = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
-    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    marked = rows.join(firsts, "digest", "left").join(marks, "doc_id", "left")
-    copy = F.when(F.coalesce(F.col("doc_id") > F.col("first"), F.col("first").isNotNull()), 16).otherwise(0)
+    # first documents are found by digest and id, so a large group of copies spreads over many tasks
+    firsts = rows.groupBy("digest").agg(F.min("place").alias("place")).withColumn("first", F.lit(True))
+    marked = rows.join(firsts, ["digest", "place"], "left").join(marks, "doc_id", "left")
+    copy = F.when(F.col("first"), 0).otherwise(16)
     return marked.groupBy("part", (F.col("fails") + copy).alias("mask")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")
     )
