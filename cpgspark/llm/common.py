@@ -19,6 +19,8 @@ SPACE = r"[\x20\x09-\x0D]"
 # long documents does not multiply a worker's memory.
 CHUNK_CHARS = 4_000_000
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array; null and blank texts have none."""
@@ -34,11 +36,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared one and read back.
 
     Cuts the lineage like a checkpoint, but in compressed columns of which
-    later steps read only those that they use.
+    later steps read only those that they use. What the job shuffled is no
+    longer needed then, and its files are removed at once.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path, before = fresh_dir(spark, name), spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def chunks(texts: pd.Series) -> Iterator[slice]:

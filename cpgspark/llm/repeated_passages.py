@@ -38,8 +38,8 @@ def _words(text: str) -> list[bytes]:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Texts with a key of the row and the place of its id in the order of documents."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("row"), F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
+    """Texts with a key of their own and the place of the document's id in the order of all."""
+    return docs.select(F.xxhash64("text").alias("key"), F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "text")
 
 
 def _seeds(texts: DataFrame, n: int) -> DataFrame:
@@ -57,23 +57,22 @@ def _seeds(texts: DataFrame, n: int) -> DataFrame:
                 windows = np.flatnonzero(text[: len(least)] == text[n - 1 :])
                 seed, text = least[windows], text[windows]
                 new = np.flatnonzero(np.append(True, (seed[1:] != seed[:-1]) | (text[1:] != text[:-1]))[: len(seed)])
-                rows = b.iloc[part].iloc[text[new]]
                 yield pd.DataFrame({
-                    "row": rows["row"].to_numpy(), "doc": rows["doc"].to_numpy(), "hash": seed[new].view(np.int64),
+                    "key": b["key"].iloc[part].to_numpy()[text[new]], "hash": seed[new].view(np.int64),
                     "at": windows[new] - np.append(0, ends)[text[new]], "n": np.diff(np.append(new, len(seed))),
                 })
 
-    return texts.mapInPandas(seeds, "row long, doc long, hash long, at int, n int")
+    return texts.mapInPandas(seeds, "key long, hash long, at int, n int")
 
 
-def _repeated(windows: DataFrame) -> DataFrame:
-    """The windows found in several documents, with the first of these."""
-    firsts = windows.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return windows.join(firsts.drop("last"), "hash")
+def _repeated(windows: DataFrame, *more: Column) -> DataFrame:
+    """The windows found in several texts, with ``more`` about all of one hash."""
+    common = windows.groupBy("hash").agg(F.min("key").alias("one"), F.max("key").alias("other"), *more).where("one < other")
+    return windows.join(common.drop("one", "other"), "hash")
 
 
 def _windows(texts: DataFrame, runs: DataFrame, n: int) -> DataFrame:
-    """The ``n``-word windows of all runs, with their hashes."""
+    """The ``n``-word windows of all runs, with their hashes. ``texts`` holds each text once."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -86,12 +85,11 @@ def _windows(texts: DataFrame, runs: DataFrame, n: int) -> DataFrame:
                 sizes = [len(s) for s in starts]
                 at = np.concatenate(starts)
                 yield pd.DataFrame({
-                    "row": np.repeat(piece["row"].to_numpy(), sizes), "doc": np.repeat(piece["doc"].to_numpy(), sizes),
+                    "key": np.repeat(piece["key"].to_numpy(), sizes), "doc": np.repeat(piece["doc"].to_numpy(), sizes),
                     "at": at, "hash": grams[at + np.repeat(np.append(0, ends[:-1]), sizes)],
                 })
 
-    by_row = runs.groupBy("row").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
-    return texts.join(by_row, "row").mapInPandas(windows, "row long, doc long, at int, hash long")
+    return texts.join(runs, ["key", "doc"]).mapInPandas(windows, "key long, doc long, at int, hash long")
 
 
 def _places(counts: np.ndarray) -> np.ndarray:
@@ -101,41 +99,53 @@ def _places(counts: np.ndarray) -> np.ndarray:
 
 def _doubled(windows: DataFrame, length: int) -> DataFrame:
     """Windows of twice the length whose two halves are both among ``windows``."""
-    half_on = Window.partitionBy("row").orderBy("at").rangeBetween(length, length)
-    both = windows.select("row", "doc", "at", "hash", F.first("hash").over(half_on).alias("rest")).where("rest is not null")
-    return both.select("row", "doc", "at", F.xxhash64("hash", "rest").alias("hash"))
+    half_on = Window.partitionBy("key").orderBy("at").rangeBetween(length, length)
+    both = windows.select("key", "doc", "at", "hash", F.first("hash").over(half_on).alias("rest")).where("rest is not null")
+    return both.select("key", "doc", "at", F.xxhash64("hash", "rest").alias("hash"))
 
 
 def _uncovered(n: int) -> Callable[..., Column]:
-    """A function of texts and the starts of their windows that gives the words outside these windows."""
+    """A function that gives the words of texts outside their windows at ``starts``, or none of a copy."""
 
-    @F.pandas_udf("struct<text string, n_words long, n_removed long>")
-    def uncovered(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("struct<text string, n_words long, n_removed long, shared_length long>")
+    def uncovered(texts: pd.Series, starts: pd.Series, copy: pd.Series, length: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, at in zip(texts, starts):
+        for text, at, whole, longest in zip(texts, starts, copy, length):
             words = _words(text) if isinstance(text, str) else []
+            if whole and len(words) >= n:
+                rows.append(("", len(words), len(words), n << (len(words) // n).bit_length() - 1))
+                continue
             change = np.zeros(len(words) + 1, np.int64)
             if at is not None:
                 change[at] += 1
                 change[np.add(at, n)] -= 1
             keep = np.cumsum(change)[:-1] == 0
-            rows.append((b" ".join(compress(words, keep)).decode(), len(words), len(words) - int(keep.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+            rows.append((b" ".join(compress(words, keep)).decode(), len(words), len(words) - int(keep.sum()), longest))
+        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed", "shared_length"])
 
     return uncovered
 
 
-def shared_windows(docs: DataFrame, n: int = WINDOW) -> Iterator[tuple[int, DataFrame]]:
-    """For lengths n, 2n, 4n, ... the windows (row, doc, at, hash, first) that several documents hold.
+def first_holders(docs: DataFrame) -> DataFrame:
+    """Per text its key and the first document (``doc``) that holds it."""
+    return stored(_keyed(docs).groupBy("key").agg(F.min("doc").alias("doc"), F.max("doc").alias("last")), "passage_texts")
 
-    Ends with the first length at which there are none.
+
+def shared_windows(docs: DataFrame, holders: DataFrame, n: int = WINDOW) -> Iterator[tuple[int, DataFrame]]:
+    """For lengths n, 2n, 4n, ... the windows (key, doc, at, hash, first) that several texts hold.
+
+    Of equal texts only the first takes part. Ends with the first length at
+    which there are no such windows.
     """
     texts = _keyed(docs)
-    seeds = stored(_seeds(texts, n), "passage_seeds")
-    found = stored(_repeated(_windows(texts, _repeated(seeds), n)), "passages")
+    runs = _repeated(stored(_seeds(texts, n), "passage_seeds")).groupBy("key").agg(F.collect_set(F.struct("at", "n")).alias("runs"))
+    runs = stored(runs.join(holders.select("key", "doc"), "key"), "passage_runs")
+    found = stored(_windows(texts, runs, n), "passage_windows")
+    first = F.min("doc").alias("first")
+    found = stored(_repeated(found, first), "passages")
     while not found.isEmpty():
         yield n, found
-        found, n = stored(_repeated(_doubled(found, n)), "passages"), 2 * n
+        found, n = stored(_repeated(_doubled(found, n), first), "passages"), 2 * n
 
 
 def without_repeats(docs: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -145,24 +155,21 @@ def without_repeats(docs: DataFrame, n: int = WINDOW) -> DataFrame:
     the longest of the lengths n, 2n, 4n, ... of which an earlier document
     holds a window, or 0. Columns of these names are replaced.
     """
-    covered = None
-    for length, windows in shared_windows(docs, n):
-        later = windows.where("first < doc")
+    holders = first_holders(docs)
+    known = holders.where("doc < last").select("key", "doc", F.array().cast("array<int>").alias("starts"), F.lit(0).alias("length"))
+    for length, windows in shared_windows(docs, holders, n):
         # words lie in windows of the first length already
         starts = F.collect_set("at") if length == n else F.array().cast("array<int>")
-        level = later.groupBy("row").agg(starts.alias("starts"), F.lit(length).alias("length"))
-        covered = level if covered is None else covered.union(level)
+        known = known.union(windows.where("first < doc").groupBy("key", "doc").agg(starts, F.lit(length)))
+    known = known.groupBy("key", "doc").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.max("length").alias("length"))
 
     new = ("text", "n_words", "n_removed", "shared_length")
-    key = F.xxhash64("doc_id", "text").alias("row")
-    rows = docs.select(key, F.struct(*[c for c in docs.columns if c not in new]).alias("others"), "text")
-    if covered is None:
-        rows = rows.withColumns({"starts": F.array().cast("array<int>"), "length": F.lit(0)})
-    else:
-        by_row = covered.groupBy("row").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.max("length").alias("length"))
-        rows = rows.join(by_row, "row", "left")
-    left = rows.select("others", F.coalesce("length", F.lit(0)).cast("long").alias("shared_length"), _uncovered(n)("text", "starts").alias("left"))
-    return left.select("others.*", "left.*", "shared_length")
+    rows = docs.select(
+        F.xxhash64("text").alias("key"), F.coalesce("doc_id", F.lit(LAST)).alias("id"),
+        F.struct(*[c for c in docs.columns if c not in new]).alias("others"), "text",
+    ).join(known, "key", "left")
+    left = rows.select("others", _uncovered(n)("text", "starts", F.coalesce(F.col("id") > F.col("doc"), F.lit(False)), F.coalesce("length", F.lit(0))).alias("left"))
+    return left.select("others.*", "left.*")
 
 
 def run_without_repeats(spark: SparkSession, base: str) -> DataFrame:
