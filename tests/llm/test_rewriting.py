@@ -62,9 +62,10 @@ def test_later_copies_of_windows_are_removed(spark, rows, n):
 def test_lengths_double_until_no_window_is_shared(spark):
     rnd = random.Random(1)
     long, short = _prose(rnd, 60), _prose(rnd, 20)
-    docs = spark.createDataFrame([(1, f"{long} {short}"), (2, f"x {long}"), (3, f"{short} y"), (4, "z " * 100)], "doc_id long, text string")
-    assert [n for n, _ in repeated_passages.shared_windows(docs)] == [13, 26, 52]
-    assert {r.doc_id: r.shared_length for r in repeated_passages.without_repeats(docs).collect()} == {1: 0, 2: 52, 3: 13, 4: 0}
+    docs = spark.createDataFrame([(1, f"{long} {short}"), (2, f"x {long}"), (3, f"{short} y"), (4, "z " * 100), (5, "z " * 100)], "doc_id long, text string")
+    holders = repeated_passages.first_holders(docs)
+    assert [n for n, _ in repeated_passages.shared_windows(docs, holders)] == [13, 26, 52]
+    assert {r.doc_id: r.shared_length for r in repeated_passages.without_repeats(docs).collect()} == {1: 0, 2: 52, 3: 13, 4: 0, 5: 52}
     assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
 
 
