@@ -89,18 +89,23 @@ def expense_period_close(postings: DataFrame, target: str) -> DataFrame:
     """Take in ``postings`` and return the closing table that ``target`` then holds.
 
     A delivery may hold one month's postings alone. It changes the periods that
-    it books to and those whose entries it reverses; only these are written anew.
+    it books to, those whose entries it reverses, and those that an entry leaves by
+    coming again for another period; only these are written anew.
     """
     spark = postings.sparkSession
     fresh = checkpointed(postings.withColumn("month", month_start(F.col("period"))))
+    touched = fresh.select("month")
+    before = read_periods(spark, f"{target}/entries", "entry_id")
+    if before is not None:  # entries that are now booked elsewhere leave their old period
+        touched = checkpointed(touched.union(before.join(fresh.select("entry_id"), "entry_id", "left_semi").select("month")).distinct())
     upsert_periods(fresh, f"{target}/entries", "entry_id", "month")
     ledger = read_periods(spark, f"{target}/entries", "entry_id")
     reversals = ledger.where("reverses_entry_id is not null")
     named = fresh.select(F.col("reverses_entry_id").alias("entry_id")).where("entry_id is not null")
-    touched = fresh.select("month").union(ledger.join(named, "entry_id", "left_semi").select("month")).distinct()
-    closings = period_closings(ledger.join(touched, "month", "left_semi"), reversals)
-    write_periods(closings, f"{target}/closings", ["period"])
-    return spark.read.parquet(f"{target}/closings").select(*closings.columns)
+    touched = touched.union(ledger.join(named, "entry_id", "left_semi").select("month")).distinct()
+    closings = checkpointed(period_closings(ledger.join(touched, "month", "left_semi"), reversals))
+    write_periods(closings, f"{target}/closings", ["period"], touched.select(F.col("month").alias("period")))
+    return read_periods(spark, f"{target}/closings", "account").select(*closings.columns)
 
 
 def run_expense_period_close(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,8 @@ from cpgspark.functions.periods import month_start, year_of
 from cpgspark.operators.allocate import allocate_to_cents
 from cpgspark.operators.joins import join_null_safe
 from cpgspark.plans.clean import clean_lines, with_product, with_store
-from cpgspark.session import job_dir
-from cpgspark.sources.sinks import read_back, write_periods
+from cpgspark.session import checkpointed, job_dir
+from cpgspark.sources.sinks import read_periods, write_periods
 from cpgspark.sources.tables import Tables
 
 MONEY = "decimal(38,2)"
@@ -283,10 +283,15 @@ def brand_pnl(
 def brand_pnl_statement(
     order_lines: DataFrame, costs: DataFrame, ledger: DataFrame, stores: DataFrame, products: DataFrame, target: str
 ) -> DataFrame:
-    """Write the brand P&L as a reporting table partitioned by year and return it."""
-    pnl = brand_pnl(order_lines, costs, ledger, stores, products)
-    write_periods(pnl, target, ["year"])
-    return read_back(order_lines.sparkSession, target, pnl.columns)
+    """Write the brand P&L as a reporting table partitioned by year and return it.
+
+    Years that the table has from an earlier run, but the data no longer, are emptied.
+    """
+    spark = order_lines.sparkSession
+    pnl = checkpointed(brand_pnl(order_lines, costs, ledger, stores, products))
+    stored = read_periods(spark, target, "sales")
+    write_periods(pnl, target, ["year"], None if stored is None else stored.select("year").distinct())
+    return read_periods(spark, target, "sales").select(*pnl.columns)
 
 
 def store_contribution(
