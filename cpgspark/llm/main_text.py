@@ -8,13 +8,16 @@ neighbouring blocks and fused into one score. Paths whose score passes a
 threshold relative to the page's best are content. Their common container then
 gives the text, with its headings, lists and short paragraphs.
 
-Elements that by name, role or class are never content (menus, headers,
-footers, sidebars, notices, adverts, forms, scripts, comments of readers) are
-left out beforehand.
+Elements that are never content by name (menus, headers, footers, forms, scripts)
+are left out beforehand. Classes, ids and roles speak against an element too
+(sidebars, notices, adverts, comments of readers), but not if it holds most of
+the page's text: then the name describes the page, not the element. An ``article``
+or ``main`` element around the best path is taken as the container.
 
 White space inside a block becomes one space, and blocks are joined by line
 breaks in page order. Null, empty and text-free pages give an empty text.
-Unclosed and stray tags are tolerated; whole pages are read, however long.
+Unclosed and stray tags are tolerated; whole pages are read, however long, in
+time that grows with their length alone.
 """
 
 from __future__ import annotations
@@ -47,28 +50,43 @@ LABELS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notices?|popup|promo\w*|"
     r"related|replies|reply|responses|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I
 )
+#: Names that tell the state of a page instead, like has-sidebar or nav-open.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without|is|show|hide)[_-]\S+|\S+[_-](?:open|closed|left|right|on|off|enabled|disabled|visible|hidden))(?!\S)", re.I)
+#: Readers may write more than the author, so these hold no main text at any length.
+READERS = re.compile(r"(?<!\S)(?:comments?|disqus|replies|reply|responses)(?:$|[\s_-])", re.I)
+MOST = 0.8  # of a page's text
 MARKS = re.compile(r"[,.;:!?…、。，！？]")
 THRESHOLD = 0.3
 
 
-class _Blocks(HTMLParser):
-    """Text blocks in page order, each with its path of block elements."""
+class _Page(HTMLParser):
+    """The tree of a page's block elements, and its text blocks in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in the path, dropped
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.tags, self.parents, self.labels, self.paths = ["", ], [0], [""], [0]  # one entry per element, the first is the page
+        self.known: dict[tuple[int, str], int] = {}  # number of a path, by its parent's and its last name
+        self.open = [0]
+        self.counts: dict[str, int] = defaultdict(int)  # open elements by tag
+        self.silent = 0  # open elements without main text
+        self.blocks: list[tuple[int, str]] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(name for _, name, _ in self.open), text))
+            self.blocks.append((self.open[-1], text))
         self.text = []
 
     def in_head(self) -> bool:
         """Whether the innermost open element is the head."""
-        return bool(self.open) and self.open[-1][0] == "head"
+        return self.tags[self.open[-1]] == "head"
+
+    def leave(self) -> str:
+        tag = self.tags[self.open.pop()]
+        self.counts[tag] -= 1
+        self.silent -= tag in DROPPED
+        return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.in_head() and tag not in IN_HEAD:
@@ -77,38 +95,56 @@ class _Blocks(HTMLParser):
             self.text += [" "] * (tag == "br")
             return
         self.flush()
-        while self.open and tag in ENDS.get(self.open[-1][0], ()):
-            self.open.pop()
+        while tag in ENDS.get(self.tags[self.open[-1]], ()):
+            self.leave()
         if tag in VOID:
             return
-        labels = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        dropped = tag in DROPPED or tag not in ("html", "body", "main") and bool(LABELS.search(labels))
-        self.open.append((tag, f"{tag}.{labels}" if labels else tag, dropped or bool(self.open and self.open[-1][2])))
+        found = dict(attrs)
+        above = self.paths[self.open[-1]]
+        self.paths.append(self.known.setdefault((above, f"{tag}.{found.get('class') or ''}"), len(self.known) + 1))
+        self.parents.append(self.open[-1])
+        self.labels.append(" ".join(found[k] for k in ("class", "id", "role") if found.get(k)))
+        self.open.append(len(self.tags))
+        self.tags.append(tag)
+        self.counts[tag] += 1
+        self.silent += tag in DROPPED
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in DROPPED:
             self.flush()
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
-                    del self.open[k:]
-                    break
+            while self.counts[tag] and self.leave() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if self.in_head() and not data.isspace():
             self.handle_endtag("head")
-        if not (self.open and self.open[-1][2]):
+        if not self.silent:
             self.text.append(data)
 
-
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ...], float]:
+    def left_out(self) -> list[bool]:
+        """For each element whether its names, or those of one around it, say that it holds no main text."""
+        held = [0] * len(self.tags)
+        for element, text in self.blocks:
+            held[element] += len(text)
+        for k in range(len(held) - 1, 0, -1):
+            held[self.parents[k]] += held[k]
+        out = [False]
+        for k in range(1, len(held)):
+            names = STATES.sub("", self.labels[k])
+            against = self.tags[k] not in ("html", "body", "main") and bool(LABELS.search(names))
+            out.append(out[self.parents[k]] or against and (held[k] < MOST * held[0] or bool(READERS.search(names))))
+        return out
+
+
+def path_scores(blocks: list[tuple[int, str]]) -> dict[int, float]:
     """Smoothed and fused text and punctuation ratios of each tag path."""
-    ratios: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
+    ratios: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for path, text in blocks:
         for k, x in enumerate((1, len(text), len(MARKS.findall(text)))):
             ratios[path][k] += x
     fused = [math.sqrt(ratios[p][1] * (ratios[p][2] + 1)) / ratios[p][0] for p, _ in blocks]
     weights = (0.1, 0.2, 0.4, 0.2, 0.1)
-    sums: dict[tuple[str, ...], float] = defaultdict(float)
+    sums: dict[int, float] = defaultdict(float)
     for i, (path, _) in enumerate(blocks):
         near = [(w, fused[j]) for w, j in zip(weights, range(i - 2, i + 3)) if 0 <= j < len(fused)]
         sums[path] += sum(w * x for w, x in near) / sum(w for w, _ in near)
@@ -117,26 +153,32 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> dict[tuple[str, ..
 
 def main_text(html: str | None) -> str:
     """The article of a page as plain text."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    blocks = parser.blocks
-    # an article element says where the content is; scores decide within and without
-    marked = [b for b in blocks if any(re.split(r"\.", name)[0] in ("article", "main") for name in b[0])]
-    blocks = marked or blocks
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.flush()
+    out = page.left_out()
+    blocks = [(element, text) for element, text in page.blocks if not out[element]]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    content = [p for p, s in scores.items() if s >= THRESHOLD * max(scores.values())]
-    best = max(content, key=lambda p: sum(len(t) for q, t in blocks if q == p))
-    # the container: above the best path's own block, and above other content beside it
-    container = best[:-1] if len(best) > 1 and best[-1].split(".")[0] not in ("article", "main", "body", "section", "div") else best
-    if marked:
-        inside = [k for k, name in enumerate(best) if name.split(".")[0] in ("article", "main")]
-        container = best[: inside[0] + 1]
-    kept = set(content) | {p for p in scores if p[: len(container)] == container}
-    return "\n".join(text for path, text in blocks if path in kept)
+    scores = path_scores([(page.paths[element], text) for element, text in blocks])
+    content = {p for p, s in scores.items() if s >= THRESHOLD * max(scores.values())}
+    sizes: dict[int, int] = defaultdict(int)
+    example: dict[int, int] = {}
+    for element, text in blocks:
+        sizes[page.paths[element]] += len(text)
+        example.setdefault(page.paths[element], element)
+    best = example[max(content, key=sizes.__getitem__)]
+    # the container: an outermost article around the best path, or else what holds that path's blocks
+    around = [best]
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    articles = [k for k in around if page.tags[k] in ("article", "main")]
+    container = articles[-1] if articles else best if page.tags[best] in ("", "body", "section", "div") else page.parents[best]
+    inside = [False] * len(page.tags)
+    for k in range(len(inside)):
+        inside[k] = page.paths[k] == page.paths[container] or k > 0 and inside[page.parents[k]]
+    return "\n".join(text for element, text in blocks if inside[element] or not articles and page.paths[element] in content)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
