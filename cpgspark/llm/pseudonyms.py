@@ -7,9 +7,11 @@ between documents survive, and different values never meet. Without the key
 they can't be traced back; with it they can, as a permutation has an inverse.
 
 * Card numbers of 13 to 19 digits must pass the Luhn check; so do their pseudonyms.
-* Phone numbers keep their country code, and all numbers their punctuation.
+* Phone numbers keep their country code, and all numbers their punctuation. Without a
+  country code, numbers like (555) 555-1234 and Chinese mobile numbers are known.
+* Chinese identity numbers must hold a date and end in the right check digit; so do their pseudonyms.
 * IP addresses must have four numbers up to 255.
-* Dates must exist and lie in the 400 years from FIRST_DAY, whose days are permuted.
+* Dates, also with a time after them, must exist and lie in the 400 years from FIRST_DAY, whose days are permuted.
 
 E-mail addresses and hexadecimal secrets of 32 digits or more have no number to
 permute: a keyed digest stands for the secret, or for the part of the address
@@ -35,6 +37,9 @@ DAYS = (627, 233)  # their product is the number of days in 400 years
 
 CARD = r"(?:\d[ -]?){12,18}\d"
 PHONE = r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}"
+LOCAL_PHONE = r"\(\d{3}\) ?\d{3}-\d{4}"
+MOBILE = r"1[3-9]\d{9}"
+IDENTITY = r"\d{17}[\dXx]"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
 SECRET = r"[0-9a-f]{32,}+|[0-9A-F]{32,}+"
@@ -43,7 +48,10 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 NAME = rf"[\p{{L}}\p{{M}}\p{{N}}._%+=\&~!$^\-&&[^{UNSPACED}]]"
 # each run of characters is tried from its start only, so the time grows with the text's length alone
 MAIL = rf"(?:(?<!{NAME}){NAME}++|(?<![{UNSPACED}])[{UNSPACED}]++)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-FOUND = rf"{MAIL}|(?<![\w+.-])(?:{SECRET}|{DATE}|{ADDRESS}|{PHONE}|{CARD})(?![\w-]|\.\d)"
+FOUND = (
+    rf"{MAIL}|(?<![\w+.-])(?:(?:{DATE})(?=T\d\d:\d\d)|"
+    rf"(?:{SECRET}|{DATE}|{ADDRESS}|{PHONE}|{LOCAL_PHONE}|{IDENTITY}|{CARD}|{MOBILE})(?![\w-]|\.\d))"
+)
 
 
 def _secret_number(key: str, tweak: str, round_: Column, value: Column) -> Column:
@@ -110,6 +118,32 @@ def _phone(text: Column, key: str) -> Column:
         F.substring(d, F.lit(1), country), permute_digits(F.substring(d, country + 1, F.length(d)), key, "phone")))))
 
 
+def _local_phone(text: Column, key: str) -> Column:
+    return let(_digits(text), lambda d: _filled(text, permute_digits(d, key, "phone")))
+
+
+def _mobile(text: Column, key: str) -> Column:
+    return F.concat(F.substring(text, 1, 2), permute_digits(F.substring(text, 3, 9), key, "mobile"))
+
+
+def _identity_check(digits: Column) -> Column:
+    """The last character of an identity number, from the 17 digits before it (ISO 7064, modulus 11)."""
+    total = F.aggregate(F.sequence(F.lit(1), F.lit(17)), F.lit(0), lambda a, i: ((a + F.substring(digits, i, F.lit(1)).cast("int")) * 2 % 11).cast("int"))
+    return let(F.pmod(12 - total, F.lit(11)), lambda c: F.when(c == 10, "X").otherwise(c.cast("string")))
+
+
+def _identity(text: Column, key: str) -> Column:
+    """Place, birth date and serial number are permuted each by itself."""
+    day = F.datediff(F.try_to_timestamp(F.substring(text, 7, 8), F.lit("yyyyMMdd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    new = F.concat(permute_digits(F.substring(text, 1, 6), key, "place"), let(day, lambda d: _day(d, "yyyyMMdd", key)), permute_digits(F.substring(text, 15, 3), key, "serial"))
+    valid = _identity_check(text) == F.upper(F.substring(text, 18, 1))
+    return F.when(valid, let(new, lambda n: F.concat(n, _identity_check(n))))
+
+
+def _identity_or_card(text: Column, key: str) -> Column:
+    return F.coalesce(_identity(text, key), F.when(text.rlike("[0-9]$"), _card(text, key)))
+
+
 def _address(text: Column, key: str) -> Column:
     def permuted(parts: Column) -> Column:
         moved = feistel(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], (F.lit(65536), F.lit(65536)), key, "address")
@@ -143,7 +177,9 @@ def _digest(text: Column, key: str, length: Column) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a found value, or null if it fails validation."""
-    kinds: tuple[tuple[str, Callable[[Column, str], Column]], ...] = ((DATE, _date), (ADDRESS, _address), (PHONE, _phone), (CARD, _card))
+    kinds: tuple[tuple[str, Callable[[Column, str], Column]], ...] = (
+        (DATE, _date), (ADDRESS, _address), (PHONE, _phone), (LOCAL_PHONE, _local_phone), (MOBILE, _mobile), (IDENTITY, _identity_or_card), (CARD, _card),
+    )
     name = F.substring_index(value, "@", 1)
     out = F.when(value.contains("@"), F.concat(_digest(name, key, F.lit(12)), F.substring(value, F.length(name) + 1, F.length(value))))
     out = out.when(value.rlike(f"^(?:{SECRET})$"), _digest(value, key, F.length(value)))
