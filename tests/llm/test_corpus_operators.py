@@ -118,6 +118,13 @@ def test_edited_items_are_found_beside_exact_copies(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(doc, doc % 10) for doc, _ in rows}
 
 
+def test_leaked_rows_go_whatever_their_id(spark):
+    item, clean = " ".join(f"item{j}" for j in range(30)), " ".join(f"clean{j}" for j in range(30))
+    rows = [(1, item), (1, clean), (None, item + " more"), (None, clean), (2, None)]
+    left = leaked_items.without_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(1, clean), (None, clean), (2, None)]))
+
+
 def test_alignment_scores():
     a = np.arange(10, dtype=np.uint64)
     assert leaked_items.align(a, a) == (10.0, 10)
@@ -270,3 +277,39 @@ def test_long_repetitions_are_handled(spark):
     assert quality_votes.keep_good(rows).count() <= 3
     got = [r.text for r in pseudonyms.with_pseudonyms(rows, "k").orderBy("doc_id").collect()]
     assert got[0] == texts[0] and got[1].endswith("@b" + ".c" * 300_000) and got[1][0] != "a"
+
+
+@pytest.mark.parametrize("outer", ["page has-sidebar", "content no-sidebar", "site nav-open", "widget"])
+def test_names_of_the_whole_page_dont_drop_it(outer):
+    # made-up pages without an article element
+    text = "First paragraph, long enough to count. It goes on, and on.\nSecond one, with more words; and more of them."
+    body = "".join(f"<p>{t}</p>" for t in text.split("\n"))
+    # readers may write more than the author, but then the outer name must not be one of a part
+    comments = "" if outer == "widget" else f"<div id=comments><p>{'So good, really. ' * 40}</div>"
+    assert main_text.main_text(f"<body><div class='{outer}'><div class=sidebar>Latest posts</div><div>{body}</div>{comments}</div>") == text
+
+
+def test_article_elements_of_teasers_dont_hide_the_text():
+    text = "First paragraph, long enough to count. It goes on, and on.\nSecond one, with more words; and more of them."
+    page = "<article><h3>Other news</h3></article>" * 3 + "<div>" + "".join(f"<p>{t}</p>" for t in text.split("\n")) + "</div>"
+    assert main_text.main_text(page).endswith(text)
+
+
+def test_large_pages_take_time_in_proportion():
+    line = "A line of text, with marks."
+    assert main_text.main_text("".join(f"<p id=a{k}>{line}</p>" for k in range(50_000))).count("\n") == 49_999
+    assert main_text.main_text("<div>" * 10_000 + line + "</p></b></section>" * 10_000) == line
+
+
+def test_more_kinds_of_personal_numbers_are_replaced(spark):
+    # made-up numbers; the second of each pair isn't valid or no such number
+    pairs = [("1984-02-03T00:00:00", "1984-02-31T00:00:00"), ("(555) 555-1234", "(555) 555-12345"), ("13812345678", "12812345678"),
+             ("11010519491231002X", "110105194912310021"), ("call (555)555-1234", "f(555)"), ("ID 110105194912310038.", "ID 110105194913310038.")]
+    texts = [x for pair in pairs for x in pair]
+    got = [r.text for r in pseudonyms.with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    form = lambda t: "".join("9" if c.isdigit() else c for c in t)
+    for k, (old, new) in enumerate(zip(texts, got)):
+        assert (old == new) == bool(k % 2) and form(old.replace("X", "0")) == form(new.replace("X", "0")), (old, new)
+    for number in (got[6], got[10][3:-1]):
+        assert (sum(int(c) * 2 ** (17 - i) for i, c in enumerate(number[:17])) + (10 if number[17] == "X" else int(number[17]))) % 11 == 1
+    assert got[0].endswith("T00:00:00") and got[4][0] == "1"
