@@ -34,8 +34,8 @@ def spark():
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set(WORK_DIR, tempfile.mkdtemp(prefix="cpgspark-test-"))
+    # new each time, so that no table of an earlier run takes part
+    session.conf.set(WORK_DIR, tempfile.mkdtemp(prefix="cpgspark-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
