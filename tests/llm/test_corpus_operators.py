@@ -125,6 +125,33 @@ def test_leaked_rows_go_whatever_their_id(spark):
     assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(1, clean), (None, clean), (2, None)]))
 
 
+def test_found_items_match_aligning_every_pair(spark):
+    """Made-up texts of few different words, so that many seeds are common, with edited copies of items."""
+    rng = np.random.default_rng(3)
+    words = np.array([f"w{i}" for i in range(60)])
+    items = [rng.choice(words, n) for n in (12, 20, 30, 30)]
+    docs = []
+    for i in range(60):
+        text = rng.choice(words, 80)
+        if i % 2:
+            copy = items[i % 4].copy()
+            copy[rng.random(len(copy)) < (i % 5) / 10] = "new"
+            text = np.concatenate([text[:30], copy, text[30:]])
+        docs.append(text)
+    frame = lambda texts, name: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], f"{name} long, text string")
+    found = leaked_items.leaked_items(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    codes = {w: i for i, w in enumerate([*words, "new"])}
+    code = lambda t: np.array([codes[w] for w in t])
+    best = {(d, i): leaked_items.align(code(item), code(text))[0] / len(item) for d, text in enumerate(docs) for i, item in enumerate(items)}
+    assert {(r["doc_id"], r["item_id"]): r["score"] for r in found} == {k: pytest.approx(v) for k, v in best.items() if v >= leaked_items.LEAKED}
+
+
+def test_short_items_are_found_as_whole_texts(spark):
+    docs = spark.createDataFrame([(1, "Yes, please!"), (2, "yes please do"), (3, ""), (4, None), (5, "please yes")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "yes please"), (8, " "), (9, None)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["score"]) for r in leaked_items.leaked_items(docs, items).collect()] == [(1, 7, 1.0)]
+
+
 def test_alignment_scores():
     a = np.arange(10, dtype=np.uint64)
     assert leaked_items.align(a, a) == (10.0, 10)
