@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cpgspark.functions.periods import month_start
 from cpgspark.functions.text import norm_code, norm_text
-from cpgspark.operators.fuzzy import similar_pairs
+from cpgspark.operators.fuzzy import similar_texts
 from cpgspark.operators.lookup import lookup_status, status_of
 from cpgspark.session import checkpointed, fresh_dir, job_dir
 from cpgspark.sources.schemas import schema_of
@@ -104,20 +104,24 @@ def fuzzy_match(intake: DataFrame, master: DataFrame, max_dist: int = 2) -> Data
     """
     probe = intake.select("record_id", norm_text("raw_brand").alias("_b"), norm_text("raw_name").alias("_n"))
     ref = master.select("product_id", norm_text("brand").alias("_b"), norm_text("product_name").alias("_n"))
-    pairs = similar_pairs(probe, ref, "record_id", "product_id", "_b", "_n", max_dist)
-    best = pairs.groupBy("record_id").agg(
-        F.min("distance").alias("_d"),
-        F.min_by("product_id", F.struct("distance", "product_id")).alias("_p"),
+    # names are compared once each; a name stands for all of its products, of
+    # which the least and greatest id tell whether there are several
+    named = ref.where("_b is not null and _n is not null").groupBy("_b", "_n").agg(
+        F.min("product_id").alias("_lo"), F.max("product_id").alias("_hi")
     )
-    ties = pairs.join(best, "record_id").where(F.col("distance") == F.col("_d")).groupBy("record_id").agg(
-        F.count(F.lit(1)).alias("_k")
-    )
-    out = intake.select("record_id").join(best, "record_id", "left").join(ties, "record_id", "left")
-    status = F.when(F.col("_k") == 1, "matched").when(F.col("_k") > 1, "ambiguous").otherwise("unmatched")
+    names = probe.select("_b", "_n").distinct()
+    same = names.join(named, ["_b", "_n"]).withColumn("distance", F.lit(0))
+    # nothing is nearer than an equal name, so only the other names are searched for
+    near = similar_texts(names.join(named, ["_b", "_n"], "left_anti"), named, "_b", "_n", max_dist)
+    near = near.join(named.withColumnRenamed("_n", "ref_text"), ["_b", "ref_text"]).drop("ref_text")
+    best = same.unionByName(near).groupBy("_b", "_n", "distance").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    best = best.groupBy("_b", "_n").agg(F.min(F.struct("distance", "_lo", "_hi")).alias("_m"))
+    out = probe.join(best, ["_b", "_n"], "left")
+    one = F.col("_m._lo") == F.col("_m._hi")
+    status = F.when(F.col("_m").isNull(), "unmatched").when(one, "matched").otherwise("ambiguous")
     return out.select(
         "record_id", status.alias("match_status"),
-        F.when(F.col("_k") == 1, F.col("_p")).alias("product_id"),
-        F.when(F.col("_k") == 1, F.col("_d")).cast("int").alias("distance"),
+        F.when(one, F.col("_m._lo")).alias("product_id"), F.when(one, F.col("_m.distance")).alias("distance"),
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cpgspark.operators.fuzzy import similar_pairs
+from cpgspark.operators.fuzzy import SHORT, similar_pairs, similar_texts
 from cpgspark.plans import intake
 
 
@@ -56,6 +57,30 @@ def test_similar_pairs_equals_all_pairs(spark, k):
     assert got == brute(probe, ref, k)
 
 
+def test_long_texts_equal_all_pairs(spark):
+    # made-up texts around the length from which segments are compared
+    rnd = random.Random(3)
+    ref = [(i, "p", "".join(rnd.choice("ab") for _ in range(SHORT - 3 + i))) for i in range(7)]
+    probe = [(10 * i + j, "p", w[:j] + "x" * (j % 3) + w[j + j % 2:]) for i, _, w in ref for j in range(5)]
+    pdf = spark.createDataFrame(probe, "pid long, blk string, txt string")
+    rdf = spark.createDataFrame(ref, "rid long, blk string, txt string")
+    got = {(r.pid, r.rid, r.distance) for r in similar_pairs(pdf, rdf, "pid", "rid", "blk", "txt", 2).collect()}
+    assert got == brute(probe, ref, 2) and len(got) > 20
+
+
+def test_names_are_compared_once_and_only_with_similar_ones(spark):
+    # made-up products: many copies of one name, and names that share all but a number
+    names = ["Acme red bolt"] * 300 + [f"Acme bolt {i * 1111:06d}" for i in range(300)]
+    products = spark.createDataFrame([(i, "Acme", n) for i, n in enumerate(names)], "id long, b string, n string")
+    found = similar_texts(products, products, "b", "n", 2)
+    assert found.where("n = 'Acme red bolt'").count() == 1
+    master = products.select(F.col("id").alias("product_id"), F.col("b").alias("brand"), F.col("n").alias("product_name"))
+    records = spark.createDataFrame([(1, "acme", "acme red bol"), (2, "acme", "acme bolt 00111")],
+                                    "record_id long, raw_brand string, raw_name string")
+    got = {r.record_id: (r.match_status, r.product_id, r.distance) for r in intake.fuzzy_match(records, master).collect()}
+    assert got == {1: ("ambiguous", None, None), 2: ("matched", 301, 1)}
+
+
 def test_fuzzy_match_statuses(spark):
     # made-up product names for the test
     master = spark.createDataFrame(
