@@ -103,13 +103,14 @@ def delivery_changes(versions: DataFrame) -> DataFrame:
 
 
 def sales_delivery_log(order_lines: DataFrame, target: str, buckets: int = BUCKETS) -> DataFrame:
-    """Loads all deliveries in order, one per month in which lines were loaded, and returns the log."""
-    spark = order_lines.sparkSession
+    """Loads all deliveries in order, one per month in which lines were loaded, and returns the log.
+
+    The lines are first stored by delivery, so each load reads its own lines only."""
+    spark, incoming = order_lines.sparkSession, f"{target}/incoming"
     loaded = month_start(F.col("loaded_at"))
+    write_periods(order_lines.withColumn("delivery", loaded), incoming, ["delivery"])
     for delivery in sorted(r["d"] for r in order_lines.select(loaded.alias("d")).distinct().collect()):
-        end = date(delivery.year + delivery.month // 12, delivery.month % 12 + 1, 1)
-        inside = (F.col("loaded_at") >= F.lit(delivery).cast("timestamp_ntz")) & (F.col("loaded_at") < F.lit(end).cast("timestamp_ntz"))
-        load_delivery(order_lines.where(inside), delivery, target, buckets)
+        load_delivery(spark.read.schema(order_lines.schema).parquet(f"{incoming}/delivery={delivery}"), delivery, target, buckets)
     return spark.read.parquet(f"{target}/log").select("delivery", "month", "new_lines", "corrected_lines", "net_change")
 
 

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from cpgspark.plans import deliveries
 from cpgspark.plans.clean import clean_lines, latest_lines
 from cpgspark.plans.deliveries import load_delivery, sales_delivery_log, versions_before
 from cpgspark.sources.sinks import read_periods
@@ -54,3 +55,15 @@ def test_a_line_that_changes_month_leaves_the_old_one(spark, odd_dir):
     log = {(r.delivery.month, r.month.month): (r.new_lines, r.corrected_lines, r.net_change) for r in spark.read.parquet(f"{target}/log").collect()}
     assert log == {(2, 1): (1, 0, amount), (3, 1): (0, 0, -amount), (3, 2): (0, 1, amount)}
     assert [r.order_month for r in read_periods(spark, f"{target}/clean", "order_no").collect()] == [date(2024, 2, 1)]
+
+
+def test_each_load_reads_the_files_of_its_own_delivery(spark, odd_dir, monkeypatch):
+    lines, read = Tables(spark, odd_dir).order_lines.where("loaded_at < timestamp_ntz'2023-03-01'"), {}
+
+    def load(rows, delivery, *more):
+        read[delivery] = rows.inputFiles()
+        load_delivery(rows, delivery, *more)
+
+    monkeypatch.setattr(deliveries, "load_delivery", load)
+    sales_delivery_log(lines, tempfile.mkdtemp(prefix="deliveries-"))
+    assert len(read) == 2 and all(f"/delivery={d}/" in f for d, files in read.items() for f in files)
